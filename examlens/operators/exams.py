@@ -7,6 +7,8 @@ test forms, questions and answers.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +66,60 @@ def graded_answers(t: ExamTables) -> DataFrame:
     return t.graded.select("export_id", "row_no", "question_id", "student_id", "points", "points_raw",
                            "response", "name", "max_points", "answer_key", "item_type", "unit",
                            "learning_goal")
+
+
+NORMALISED_TABLES_SQL = (Path(__file__).with_name("normalised_tables.sql")).read_text()
+
+
+def with_tables(select: str) -> str:
+    """A complete SQL query: the normalised-table CTEs followed by ``select``."""
+    return "WITH\n" + NORMALISED_TABLES_SQL + "\n" + select
+
+
+EXPORT_VALIDATION_SQL = with_tables("""
+SELECT export_id, 'missing_column' AS problem, name AS detail FROM missing
+UNION ALL
+SELECT export_id, 'repeated_column', name FROM repeated
+UNION ALL
+SELECT r.export_id, 'short_rows', CAST(count(*) AS VARCHAR)
+FROM drows r JOIN exports e ON e.export_id = r.export_id
+WHERE len(r.cells) < len(e.header)
+GROUP BY r.export_id
+""")
+
+EXPORT_CELLS_SQL = with_tables("""
+SELECT r.export_id, r.row_no, h.pos AS position, h.name AS "column", coalesce(r.cells[h.pos], '') AS value
+FROM drows r JOIN valid v ON v.export_id = r.export_id JOIN hdr h ON h.export_id = r.export_id
+""")
+
+QUESTION_COLUMNS_SQL = with_tables("""
+SELECT n.export_id, n.question_pos, n.question_id FROM naam n JOIN valid v ON v.export_id = n.export_id
+""")
+
+EXAM_STUDENTS_SQL = with_tables("""
+SELECT export_id, student_id, first_name, last_name, gender, keycode, points, max_points, result,
+       last_row_no, n_rows
+FROM students
+""")
+
+EXAM_TEST_FORMS_SQL = with_tables("""
+SELECT export_id, form, test, centre, subject, max_points, last_row_no FROM forms
+""")
+
+EXAM_QUESTIONS_SQL = with_tables("""
+SELECT export_id, question_id, question_pos, name, max_points, answer_key, item_type, score_type,
+       learning_goal, unit, keywords
+FROM questions
+""")
+
+EXAM_ANSWERS_SQL = with_tables("""
+SELECT export_id, row_no, question_id, student_id, points_raw, points, response, display_time,
+       presented_order, graded
+FROM answers
+""")
+
+GRADED_ANSWERS_SQL = with_tables("""
+SELECT export_id, row_no, question_id, student_id, points, points_raw, response, name, max_points,
+       answer_key, item_type, unit, learning_goal
+FROM graded
+""")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from examlens.functions.parsing import parse_points_compat
 from examlens.model import ExamTables
+from examlens.operators.exams import with_tables
 from examlens.operators.ranking import position_within, small_group_position
 
 QUESTION_ATTRIBUTES = ["name", "question_pos", "max_points", "item_type", "unit", "learning_goal"]
@@ -142,3 +143,97 @@ def student_answer_sheet(t: ExamTables, student_id: str | None = None) -> DataFr
                      "answer_key", "points", "points_raw", "max_points")
     return small_group_position(sheet, ["export_id", "student_id"],
                                 [F.col("row_no").asc(), F.col("question_pos").asc()])
+
+
+# Reference SQL (DuckDB) for the queries above, over the landed tables.
+_SCORE = "100.0 * coalesce(sum(points), 0) / nullif(sum(max_points), 0)"
+_COMPAT = ("coalesce(TRY_CAST(nullif(regexp_extract({c}, '^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+))', 1), '') "
+           "AS DOUBLE), 0)")
+
+QUESTION_SCORES_SQL = with_tables(f"""
+SELECT export_id, question_id, name, max_points, {_SCORE} AS pct,
+       row_number() OVER (PARTITION BY export_id ORDER BY {_SCORE} DESC NULLS LAST, question_id)::INTEGER
+           AS position
+FROM graded GROUP BY export_id, question_id, name, max_points
+""")
+
+_COMPAT_SCORE = "100.0 * sum(pc) / nullif(sum(mc), 0)"
+QUESTION_SCORES_COMPAT_SQL = with_tables(f"""
+SELECT export_id, question_id, name, max(mc) AS max_points, {_COMPAT_SCORE} AS pct,
+       row_number() OVER (PARTITION BY export_id ORDER BY {_COMPAT_SCORE} DESC NULLS LAST, question_id)::INTEGER
+           AS position
+FROM (SELECT *, {_COMPAT.format(c='points_raw')} AS pc, {_COMPAT.format(c='max_raw')} AS mc FROM graded)
+GROUP BY export_id, question_id, name
+""")
+
+ITEM_TYPE_SCORES_SQL = with_tables(f"""
+SELECT export_id, item_type, count(DISTINCT question_id) AS n, {_SCORE} AS pct,
+       row_number() OVER (PARTITION BY export_id ORDER BY {_SCORE} DESC NULLS LAST, item_type)::INTEGER AS position
+FROM graded GROUP BY export_id, item_type
+""")
+
+UNIT_SCORES_SQL = with_tables(f"""
+SELECT export_id, unit, count(DISTINCT question_id) AS n, {_SCORE} AS pct,
+       row_number() OVER (PARTITION BY export_id ORDER BY {_SCORE} DESC NULLS LAST, unit ASC NULLS FIRST)::INTEGER
+           AS position
+FROM graded GROUP BY export_id, unit
+""")
+
+STUDENT_UNIT_SCORES_SQL = with_tables(f"""
+SELECT export_id, student_id, unit, count(DISTINCT question_id) AS n, {_SCORE} AS pct,
+       row_number() OVER (PARTITION BY export_id, student_id
+                          ORDER BY {_SCORE} DESC NULLS LAST, unit ASC NULLS FIRST)::INTEGER AS position
+FROM graded GROUP BY export_id, student_id, unit
+""")
+
+LEARNING_GOAL_SCORES_SQL = with_tables(f"""
+SELECT export_id, learning_goal, count(DISTINCT question_id) AS n, {_SCORE} AS pct,
+       row_number() OVER (PARTITION BY export_id ORDER BY {_SCORE} DESC NULLS LAST, learning_goal)::INTEGER
+           AS position
+FROM graded WHERE learning_goal IS NOT NULL GROUP BY export_id, learning_goal
+""")
+
+STUDENT_LEARNING_GOAL_SCORES_SQL = with_tables(f"""
+SELECT export_id, student_id, learning_goal, count(DISTINCT question_id) AS n, {_SCORE} AS pct,
+       row_number() OVER (PARTITION BY export_id, student_id
+                          ORDER BY {_SCORE} DESC NULLS LAST, learning_goal)::INTEGER AS position
+FROM graded WHERE learning_goal IS NOT NULL GROUP BY export_id, student_id, learning_goal
+""")
+
+EXAM_UNITS_SQL = with_tables("""
+SELECT DISTINCT export_id, unit FROM questions WHERE unit IS NOT NULL
+""")
+
+CHOICE_QUESTIONS_SQL = with_tables("""
+SELECT export_id, question_id, question_pos, name, answer_key FROM questions
+WHERE item_type IN ('Meerkeuzevraag', 'Meerdere antwoorden', 'Eender/of')
+""")
+
+AVAILABLE_SECTIONS_SQL = with_tables("""
+SELECT v.export_id,
+       EXISTS (SELECT 1 FROM questions q WHERE q.export_id = v.export_id AND q.unit IS NOT NULL) AS has_units,
+       EXISTS (SELECT 1 FROM graded g WHERE g.export_id = v.export_id AND g.learning_goal IS NOT NULL)
+           AS has_learning_goals
+FROM valid v
+""")
+
+HARDEST_QUESTIONS_SQL = with_tables(f"""
+SELECT * FROM (
+    SELECT export_id,
+           row_number() OVER (PARTITION BY export_id ORDER BY pct, question_id)::INTEGER AS rank,
+           question_id, name, max_points, pct
+    FROM (SELECT export_id, question_id, name, max_points, {_SCORE} AS pct
+          FROM graded GROUP BY export_id, question_id, name, max_points)
+    WHERE pct IS NOT NULL
+) WHERE rank <= 5
+""")
+
+GRADED_STUDENTS_SQL = with_tables("""
+SELECT export_id, student_id, first_name, last_name, name_position AS position FROM graded_students
+""")
+
+STUDENT_ANSWER_SHEET_SQL = with_tables("""
+SELECT export_id, student_id, row_no, question_id, name, response, answer_key, points, max_points,
+       row_number() OVER (PARTITION BY export_id, student_id ORDER BY row_no, question_pos)::INTEGER AS position
+FROM graded
+""")
