@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from examlens.functions.parsing import split_choices
 from examlens.model import ExamTables
+from examlens.operators.exams import with_tables
 from examlens.operators.ranking import small_group_position
 
 # Item types that are multiple-choice questions (exact, case-sensitive).
@@ -97,3 +98,52 @@ def key_vs_distractor(t: ExamTables) -> DataFrame:
         F.when(top_n > 0, top["choice"]).alias("top_distractor"),
         top_n.cast("long").alias("top_distractor_n"),
         (top_n > F.coalesce(top_key_n, F.lit(0))).alias("flagged"))
+
+
+# Reference SQL (DuckDB) for the queries above, over the landed tables.
+_CHOICE_TOKENS = """
+choice_qs AS (
+    SELECT export_id, question_id, question_pos, name, answer_key FROM questions
+    WHERE item_type IN ('Meerkeuzevraag', 'Meerdere antwoorden', 'Eender/of')
+),
+tokens AS (
+    SELECT a.export_id, a.question_id, unnest(string_split(a.response, '| ')) AS choice
+    FROM answers a JOIN choice_qs q ON q.export_id = a.export_id AND q.question_id = a.question_id
+    WHERE a.response <> ''
+),
+vocab AS (
+    SELECT export_id, choice, row_number() OVER (PARTITION BY export_id ORDER BY choice)::INTEGER AS position
+    FROM (SELECT DISTINCT export_id, choice FROM tokens)
+),
+dist AS (
+    SELECT q.export_id, q.question_id, q.question_pos, q.name, q.answer_key, v.choice, v.position,
+           (SELECT count(*) FROM tokens t
+            WHERE t.export_id = q.export_id AND t.question_id = q.question_id AND t.choice = v.choice) AS n_answers
+    FROM choice_qs q JOIN vocab v ON v.export_id = q.export_id
+)
+"""
+
+CHOICE_VOCABULARY_SQL = with_tables(", " + _CHOICE_TOKENS + "SELECT export_id, choice, position FROM vocab")
+
+CHOICE_DISTRIBUTION_SQL = with_tables(", " + _CHOICE_TOKENS + """
+SELECT export_id, question_id, name, answer_key, choice, n_answers FROM dist
+""")
+
+KEY_VS_DISTRACTOR_SQL = with_tables(", " + _CHOICE_TOKENS + """,
+flagged AS (
+    SELECT *, list_contains(string_split(answer_key, '| '), choice) AS is_key FROM dist
+),
+per_q AS (
+    SELECT q.export_id, q.question_id,
+           (SELECT max(n_answers) FROM flagged f
+            WHERE f.export_id = q.export_id AND f.question_id = q.question_id AND f.is_key) AS top_key_n,
+           (SELECT arg_max(choice, n_answers * 1000000 - position) FROM flagged f
+            WHERE f.export_id = q.export_id AND f.question_id = q.question_id AND NOT f.is_key) AS top_choice,
+           coalesce((SELECT max(n_answers) FROM flagged f
+            WHERE f.export_id = q.export_id AND f.question_id = q.question_id AND NOT f.is_key), 0) AS top_n
+    FROM choice_qs q
+)
+SELECT export_id, question_id, top_key_n, CASE WHEN top_n > 0 THEN top_choice END AS top_distractor,
+       top_n AS top_distractor_n, top_n > coalesce(top_key_n, 0) AS flagged
+FROM per_q
+""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlens.model import ExamTables
+from examlens.operators.exams import with_tables
 
 
 def points_distribution(t: ExamTables, question_id: str | None = None) -> DataFrame:
@@ -37,3 +38,26 @@ def stacked_segments(distribution: DataFrame) -> DataFrame:
             .select("export_id", "question_id", "points", "n_answers", "offset",
                     (F.col("offset") + F.col("n_answers") / 2.0).alias("midpoint"),
                     F.bround("points", 0).cast("int").alias("colour_index")))
+
+
+# Reference SQL (DuckDB) for the queries above, over the landed tables.
+POINTS_DISTRIBUTION_SQL = with_tables("""
+SELECT export_id, question_id, name, points, count(*) AS n_answers FROM graded
+GROUP BY export_id, question_id, name, points
+""")
+
+UNIT_POINTS_DISTRIBUTION_SQL = with_tables("""
+SELECT export_id, unit, question_id, name, points, count(*) AS n_answers FROM graded
+WHERE unit IS NOT NULL GROUP BY export_id, unit, question_id, name, points
+""")
+
+STACKED_SEGMENTS_SQL = with_tables("""
+SELECT export_id, question_id, points, n_answers, seg_start AS "offset", seg_start + n_answers / 2.0 AS midpoint,
+       round_even(points, 0)::INTEGER AS colour_index
+FROM (
+    SELECT *, coalesce(sum(n_answers) OVER (PARTITION BY export_id, question_id ORDER BY points ASC NULLS LAST
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS seg_start
+    FROM (SELECT export_id, question_id, points, count(*) AS n_answers FROM graded
+          GROUP BY export_id, question_id, points)
+)
+""")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from examlens.functions import grading as scale
 from examlens.model import ExamTables
+from examlens.operators.exams import with_tables
 from examlens.operators.ranking import position_within
 from examlens.operators.scores import graded_students
 
@@ -132,3 +133,90 @@ def grade_quantiles_approx(t: ExamTables, accuracy: int = 10000) -> DataFrame:
     return (g.groupBy("export_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("export_id", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"),
                     F.col("q")[2].alias("q75")))
+
+
+# Reference SQL (DuckDB) for the queries above, over the landed tables.
+PRIMARY_FORM_SQL = with_tables("""
+SELECT export_id, arg_min(form, last_row_no) AS form, arg_min(test, last_row_no) AS test,
+       arg_min(max_points, last_row_no) AS max_points
+FROM forms GROUP BY export_id
+""")
+
+STUDENT_SCORES_SQL = with_tables("""
+SELECT export_id, student_id, first_name, last_name, points, pct, position FROM student_scores
+""")
+
+STUDENT_GRADES_SQL = with_tables("""
+SELECT export_id, student_id, first_name, last_name, points, pct, cutoff_pct, grade,
+       round_even(round(grade, 9), 0)::INTEGER AS whole_grade, round(grade, 9) >= 5.5 AS passed, position
+FROM student_grades
+""")
+
+STUDENT_GRADES_COMPAT_SQL = with_tables("""
+SELECT export_id, student_id, points, cutoff_pct, grade, round_even(grade, 0)::INTEGER AS whole_grade,
+       grade >= 5.5 AS passed
+FROM student_grades
+""")
+
+_REQUIRED = """CASE WHEN {t} IS NULL THEN NULL WHEN {g} < 1 THEN 0.0 WHEN {g} > 10 THEN {t}
+     WHEN {g} < 5.5 THEN ({g} - 1.0) * (c.cutoff_pct / 100.0) * {t} / 4.5
+     ELSE {t} - (10.0 - {g}) * (1.0 - c.cutoff_pct / 100.0) * {t} / 4.5 END"""
+
+CONVERSION_TABLE_SQL = with_tables(f"""
+SELECT p.export_id, g.grade::INTEGER AS grade,
+       {_REQUIRED.format(t='p.max_points', g='(g.grade - 0.5)')} AS points_from,
+       {_REQUIRED.format(t='p.max_points', g='(g.grade + 0.5)')} AS points_to
+FROM (SELECT export_id, arg_min(max_points, last_row_no) AS max_points FROM forms GROUP BY export_id) p
+JOIN accepted_cutoffs c ON c.export_id = p.export_id, range(1, 11) g(grade)
+""")
+
+PASS_RATE_SQL = with_tables("""
+SELECT export_id, count(grade) AS n_students, count(*) FILTER (WHERE round(grade, 9) >= 5.5) AS n_passed,
+       100.0 * count(*) FILTER (WHERE round(grade, 9) >= 5.5) / nullif(count(grade), 0) AS pass_pct
+FROM student_grades GROUP BY export_id
+""")
+
+FORM_PASS_RATES_SQL = with_tables("""
+SELECT export_id, form, count(grade) AS n_students, count(*) FILTER (WHERE round(grade, 9) >= 5.5) AS n_passed,
+       100.0 * count(*) FILTER (WHERE round(grade, 9) >= 5.5) / nullif(count(grade), 0) AS pass_pct,
+       avg(grade) AS mean_grade
+FROM student_grades GROUP BY export_id, form
+""")
+
+GRADE_HISTOGRAM_SQL = with_tables("""
+SELECT e.export_id, g.grade::INTEGER AS grade,
+       (SELECT count(*) FROM student_grades s
+        WHERE s.export_id = e.export_id AND round_even(round(s.grade, 9), 0) = g.grade) AS n_students
+FROM (SELECT DISTINCT export_id FROM student_grades) e, range(1, 11) g(grade)
+""")
+
+EXAM_SUMMARY_SQL = with_tables("""
+SELECT p.export_id, p.form, p.test, p.max_points, c.cutoff_pct,
+       p.max_points * c.cutoff_pct / 100.0 AS pass_points, 2 * c.cutoff_pct - 100.0 AS guess_pct,
+       CASE WHEN c.cutoff_pct IS NOT NULL THEN r.pass_pct END AS pass_pct
+FROM (SELECT export_id, arg_min(form, last_row_no) AS form, arg_min(test, last_row_no) AS test,
+             arg_min(max_points, last_row_no) AS max_points FROM forms GROUP BY export_id) p
+LEFT JOIN accepted_cutoffs c ON c.export_id = p.export_id
+LEFT JOIN (SELECT export_id,
+                  100.0 * count(*) FILTER (WHERE round(grade, 9) >= 5.5) / nullif(count(grade), 0) AS pass_pct
+           FROM student_grades GROUP BY export_id) r ON r.export_id = p.export_id
+""")
+
+CUTOFF_SWEEP_SQL = with_tables("""
+SELECT export_id, cutoff_pct::INTEGER AS cutoff_pct, count(grade) AS n_students,
+       count(*) FILTER (WHERE round(grade, 9) >= 5.5) AS n_passed,
+       100.0 * count(*) FILTER (WHERE round(grade, 9) >= 5.5) / nullif(count(grade), 0) AS pass_pct
+FROM (
+    SELECT s.export_id, k.cutoff_pct,
+           CASE WHEN s.points IS NULL OR s.max_points IS NULL THEN NULL
+                WHEN s.points < 0 THEN 1.0
+                WHEN s.points > s.max_points THEN 10.0
+                WHEN s.points < (k.cutoff_pct / 100.0) * s.max_points
+                    THEN 1.0 + 4.5 * s.points / ((k.cutoff_pct / 100.0) * s.max_points)
+                WHEN (1.0 - k.cutoff_pct / 100.0) * s.max_points = 0 THEN NULL
+                ELSE 10.0 - 4.5 * (s.max_points - s.points) / ((1.0 - k.cutoff_pct / 100.0) * s.max_points)
+           END AS grade
+    FROM student_scores s, (SELECT i::DOUBLE AS cutoff_pct FROM range(1, 100) r(i)) k
+)
+GROUP BY export_id, cutoff_pct
+""")
