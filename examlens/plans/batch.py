@@ -9,11 +9,18 @@ bundle and can be combined freely.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens.model import ExamTables
-from examlens.operators import choices, distributions, exams, grading, reports, scores
+from examlens.operators import choices, distributions, exams, grading, history, monitoring, reports, scores
+from examlens.plans import ingest, publish
+from examlens.session import scratch_dir
+from examlens.sources import tables
+from examlens.sources import uploads as upload_source
+from examlens.streaming import scores_stream, uploads_stream
 
 
 def _tables(spark: SparkSession, data_dir: str) -> ExamTables:
@@ -250,3 +257,114 @@ def student_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def exam_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full Markdown report of every export, as ordered lines."""
     return reports.exam_report(_tables(spark, data_dir))
+
+
+# -- operations and audit ---------------------------------------------------------
+
+def exam_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.exam_dashboard(_tables(spark, data_dir))
+
+
+def grading_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.grading_backlog(_tables(spark, data_dir))
+
+
+def repeated_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.repeated_students(_tables(spark, data_dir))
+
+
+def unparsable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.unparsable_cells(_tables(spark, data_dir))
+
+
+def distinct_students_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.distinct_students_approx(_tables(spark, data_dir))
+
+
+# -- across exams -------------------------------------------------------------------
+
+def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.reexport_changes(_tables(spark, data_dir))
+
+
+def student_exam_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.student_exam_history(_tables(spark, data_dir))
+
+
+def item_reuse_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.item_reuse_difficulty(_tables(spark, data_dir))
+
+
+def test_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.test_pass_rates(_tables(spark, data_dir))
+
+
+# -- loads and published files ------------------------------------------------------
+# These write to a fresh folder under the session's shared checkpoint folder
+# and return what they read back from it.
+
+def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, normalise and store every landed export; counts per loaded export."""
+    return ingest.ingest_exports(_tables(spark, data_dir), scratch_dir(spark, "ingest"))
+
+
+def refresh_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current version of every exam; one row per exam path."""
+    return ingest.refresh_exams(_tables(spark, data_dir), scratch_dir(spark, "exams"))
+
+
+def exam_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the full report of every export; one row per written document."""
+    return publish.exam_reports(_tables(spark, data_dir), scratch_dir(spark, "reports"))
+
+
+def review_roster_export(spark: SparkSession, data_dir: str, email_domain: str = "students.example") -> DataFrame:
+    """Write the exam-review roster of every export; the rows read back from the files."""
+    return publish.review_roster_export(_tables(spark, data_dir), scratch_dir(spark, "roster"), email_domain)
+
+
+# -- uploads ------------------------------------------------------------------------
+
+def upload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upload_source.fingerprints(tables.read_uploads(spark, data_dir))
+
+
+def parse_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of every data record of each distinct, readable and valid upload."""
+    _, t, _ = ingest.upload_bundle(tables.read_uploads(spark, data_dir))
+    return exams.export_cells(t).withColumnRenamed("export_id", "upload_id")
+
+
+def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_uploads(tables.read_uploads(spark, data_dir), scratch_dir(spark, "uploads"))
+
+
+def upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of each distinct upload with the sections ticked and the cutoff typed."""
+    uploads = tables.read_uploads(spark, data_dir)
+    registry, t, _ = ingest.upload_bundle(uploads)
+    names = F.create_map(*[F.lit(x) for pair in reports.FORM_SECTIONS.items() for x in pair])
+    selection = uploads.join(registry.select("upload_id"), "upload_id").select(
+        F.col("upload_id").alias("export_id"),
+        F.filter(F.transform("sections", lambda s: F.try_element_at(names, s)), lambda s: s.isNotNull())
+        .alias("sections"))
+    return reports.exam_report(t, selection=selection).withColumnRenamed("export_id", "upload_id")
+
+
+def upload_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest uploads as a stream until caught up, then read the loaded state."""
+    root = scratch_dir(spark, "upload-stream")
+    query = uploads_stream.start_upload_stream(spark, os.path.join(data_dir, "{uploads.parquet}"),
+                                               os.path.join(root, "store"), os.path.join(root, "checkpoint"))
+    query.awaitTermination()
+    return uploads_stream.stream_result(spark, os.path.join(root, "store"))
+
+
+def question_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question difficulty maintained from a stream of export rows, read once caught up."""
+    root = scratch_dir(spark, "scores-stream")
+    query = scores_stream.start_scores_stream(
+        spark, os.path.join(data_dir, "{export_rows.parquet}"), tables.read_exports(spark, data_dir),
+        os.path.join(root, "store"), os.path.join(root, "checkpoint"))
+    query.awaitTermination()
+    return scores_stream.stream_result(spark, os.path.join(root, "store"))
