@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from examlens.operators import layout as layout_ops
 from examlens.operators import normalise
+from examlens.session import checkpoint_dir
 from examlens.sources import tables
 
 
@@ -31,6 +32,23 @@ class ExamTables:
         cutoffs = tables.read_cutoffs(spark, data_dir) if with_cutoffs else None
         return cls(tables.read_exports(spark, data_dir), tables.read_export_rows(spark, data_dir), cutoffs)
 
+    def checkpointed(self) -> "ExamTables":
+        """A bundle whose normalised tables are computed once and saved.
+
+        For jobs that read the same tables many times (a full report runs
+        nine sections): the layout, the sittings and the small per-export
+        tables are checkpointed to the shared checkpoint folder, which cuts
+        their lineage, and everything else is derived from those files.
+        """
+        checkpoint_dir(self.exports.sparkSession)
+        out = ExamTables(self.exports, self.export_rows, self.cutoffs_raw)
+        out.__dict__["layout"] = self.layout.checkpoint(eager=True)
+        out.__dict__["sittings"] = normalise.sittings(
+            normalise.rows_with_layout(self.export_rows, out.layout)).checkpoint(eager=True)
+        for name in ("students", "test_forms", "questions"):
+            out.__dict__[name] = getattr(out, name).checkpoint(eager=True)
+        return out
+
     # -- header ---------------------------------------------------------------
     @cached_property
     def layout(self) -> DataFrame:

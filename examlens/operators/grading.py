@@ -20,7 +20,7 @@ from examlens.functions import grading as scale
 from examlens.model import ExamTables
 from examlens.operators.exams import with_tables
 from examlens.operators.ranking import position_within
-from examlens.operators.scores import graded_students
+from examlens.operators.scores import students_with_graded_answers
 
 
 def _grades():
@@ -34,13 +34,21 @@ def primary_form(t: ExamTables) -> DataFrame:
             .select("export_id", "p.form", "p.test", "p.max_points"))
 
 
+def scored_students(t: ExamTables) -> DataFrame:
+    """Graded students with their exported total and percentage (unordered)."""
+    return students_with_graded_answers(t).select(
+        "export_id", "student_id", "first_name", "last_name", "points", "max_points", "form",
+        F.try_divide(F.col("points") * 100.0, F.col("max_points")).alias("pct"))
+
+
+def with_points_position(df: DataFrame) -> DataFrame:
+    """Position within the export: highest points first, NULL last, then student id."""
+    return position_within(df, ["export_id"], [F.desc_nulls_last("points"), F.col("student_id").asc()])
+
+
 def student_scores(t: ExamTables) -> DataFrame:
     """Graded students with their exported total and percentage, highest points first."""
-    listed = graded_students(t).select("export_id", "student_id")
-    scored = (t.students.join(listed, ["export_id", "student_id"], "inner")
-              .select("export_id", "student_id", "first_name", "last_name", "points", "max_points", "form",
-                      F.try_divide(F.col("points") * 100.0, F.col("max_points")).alias("pct")))
-    return position_within(scored, ["export_id"], [F.desc_nulls_last("points"), F.col("student_id").asc()])
+    return with_points_position(scored_students(t))
 
 
 def _graded(scores: DataFrame, cutoffs: DataFrame, compat: bool) -> DataFrame:
@@ -51,9 +59,14 @@ def _graded(scores: DataFrame, cutoffs: DataFrame, compat: bool) -> DataFrame:
             .withColumn("passed", scale.passed(basis)))
 
 
+def graded_cohort(t: ExamTables, compat: bool = False) -> DataFrame:
+    """Grades of every graded student of an export with a cutoff (unordered)."""
+    return _graded(scored_students(t), t.cutoffs, compat)
+
+
 def student_grades(t: ExamTables, compat: bool = False) -> DataFrame:
-    """Every graded student of an export with a cutoff, graded on the 1-10 scale."""
-    return _graded(student_scores(t), t.cutoffs, compat)
+    """Every graded student of an export with a cutoff, graded on the 1-10 scale, in points order."""
+    return with_points_position(graded_cohort(t, compat))
 
 
 def _pass_figures(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -65,19 +78,19 @@ def _pass_figures(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def pass_rate(t: ExamTables, grades: DataFrame | None = None) -> DataFrame:
-    g = grades if grades is not None else student_grades(t)
+    g = grades if grades is not None else graded_cohort(t)
     return _pass_figures(g, ["export_id"]).select("export_id", "n_students", "n_passed", "pass_pct")
 
 
 def form_pass_rates(t: ExamTables) -> DataFrame:
     """Pass rate per test form (the form of each student's last row)."""
-    return _pass_figures(student_grades(t), ["export_id", "form"]).select(
+    return _pass_figures(graded_cohort(t), ["export_id", "form"]).select(
         "export_id", "form", "n_students", "n_passed", "pass_pct", "mean_grade")
 
 
 def grade_histogram(t: ExamTables) -> DataFrame:
     """Students per whole grade 1-10, zero-filled, per export with graded students."""
-    g = student_grades(t)
+    g = graded_cohort(t)
     counts = g.filter(F.col("whole_grade").isNotNull()).groupBy("export_id", F.col("whole_grade").alias("grade")) \
         .agg(F.count(F.lit(1)).alias("n_students"))
     frame = g.select("export_id").distinct().select("export_id", F.explode(_grades()).alias("grade"))
@@ -112,7 +125,7 @@ def cutoff_sweep(t: ExamTables, cutoffs: range = range(1, 100)) -> DataFrame:
     Students are first counted per distinct (points, maximum) so the sweep
     multiplies a small table, not the cohort.
     """
-    groups = (student_scores(t).groupBy("export_id", "points", "max_points")
+    groups = (scored_students(t).groupBy("export_id", "points", "max_points")
               .agg(F.count(F.lit(1)).alias("n")))
     swept = groups.select("*", F.explode(F.sequence(F.lit(cutoffs.start), F.lit(cutoffs.stop - 1)))
                           .alias("cutoff_pct"))
@@ -128,7 +141,7 @@ def cutoff_sweep(t: ExamTables, cutoffs: range = range(1, 100)) -> DataFrame:
 
 def grade_quantiles_approx(t: ExamTables, accuracy: int = 10000) -> DataFrame:
     """Approximate grade quartiles per export (a mergeable sketch, exact count)."""
-    g = student_grades(t).filter(F.col("grade").isNotNull())
+    g = graded_cohort(t).filter(F.col("grade").isNotNull())
     q = F.percentile_approx("grade", [0.25, 0.5, 0.75], accuracy)
     return (g.groupBy("export_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("export_id", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"),

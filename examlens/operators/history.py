@@ -66,7 +66,7 @@ def student_exam_history(t: ExamTables) -> DataFrame:
              .groupBy("student_id")
              .agg(F.count(F.lit(1)).alias("n_exams"),
                   F.max_by("export_id", F.struct("received_at", "export_id")).alias("last_export_id")))
-    grades = (grading.student_grades(cur).filter(F.col("grade").isNotNull())
+    grades = (grading.graded_cohort(cur).filter(F.col("grade").isNotNull())
               .groupBy("student_id")
               .agg(F.count(F.lit(1)).alias("n_graded"), F.count_if("passed").alias("n_passed"),
                    F.avg("grade").alias("mean_grade")))
@@ -91,7 +91,7 @@ def item_reuse_difficulty(t: ExamTables) -> DataFrame:
 def test_pass_rates(t: ExamTables) -> DataFrame:
     """Pass rate per test name across current exams (test of each exam's primary form)."""
     cur = current_tables(t)
-    per_export = grading.student_grades(cur).groupBy("export_id").agg(
+    per_export = grading.graded_cohort(cur).groupBy("export_id").agg(
         F.count("grade").alias("n_students"), F.count_if("passed").alias("n_passed"))
     tests = grading.primary_form(cur).select("export_id", "test")
     return (per_export.join(tests, "export_id")

@@ -22,7 +22,7 @@ def exam_dashboard(t: ExamTables) -> DataFrame:
     qs = t.questions.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_questions"))
     ans = t.answers.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_answers"),
                                              F.count_if("graded").alias("n_graded"))
-    figures = grading.student_grades(t).groupBy("export_id").agg(
+    figures = grading.graded_cohort(t).groupBy("export_id").agg(
         F.try_divide(F.count_if("passed") * 100.0, F.count("grade")).alias("pass_pct"),
         F.avg("grade").alias("mean_grade"))
     out = t.valid_exports.select("export_id")

@@ -127,11 +127,16 @@ def hardest_questions(t: ExamTables, k: int = 5) -> DataFrame:
                                                     "max_points", "pct")
 
 
+def students_with_graded_answers(t: ExamTables) -> DataFrame:
+    """The students rows of students with at least one graded answer."""
+    return t.students.join(t.graded.select("export_id", "student_id").distinct(),
+                           ["export_id", "student_id"], "left_semi")
+
+
 def graded_students(t: ExamTables) -> DataFrame:
     """Students with at least one graded answer, in name order (code-point comparison)."""
-    with_graded = t.students.join(t.graded.select("export_id", "student_id").distinct(),
-                                  ["export_id", "student_id"], "left_semi")
-    return position_within(with_graded.select("export_id", "student_id", "first_name", "last_name"),
+    return position_within(students_with_graded_answers(t).select("export_id", "student_id", "first_name",
+                                                                  "last_name"),
                            ["export_id"],
                            [F.col("first_name").asc(), F.col("last_name").asc(), F.col("student_id").asc()])
 

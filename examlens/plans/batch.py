@@ -256,7 +256,7 @@ def student_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exam_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full Markdown report of every export, as ordered lines."""
-    return reports.exam_report(_tables(spark, data_dir))
+    return reports.exam_report(_tables(spark, data_dir).checkpointed())
 
 
 # -- operations and audit ---------------------------------------------------------
@@ -315,7 +315,7 @@ def refresh_exams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exam_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full report of every export; one row per written document."""
-    return publish.exam_reports(_tables(spark, data_dir), scratch_dir(spark, "reports"))
+    return publish.exam_reports(_tables(spark, data_dir).checkpointed(), scratch_dir(spark, "reports"))
 
 
 def review_roster_export(spark: SparkSession, data_dir: str, email_domain: str = "students.example") -> DataFrame:
@@ -342,7 +342,8 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of each distinct upload with the sections ticked and the cutoff typed."""
     uploads = tables.read_uploads(spark, data_dir)
-    registry, t, _ = ingest.upload_bundle(uploads)
+    registry, t, _ = ingest.upload_bundle(uploads, materialise=True)
+    t = t.checkpointed()
     names = F.create_map(*[F.lit(x) for pair in reports.FORM_SECTIONS.items() for x in pair])
     selection = uploads.join(registry.select("upload_id"), "upload_id").select(
         F.col("upload_id").alias("export_id"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from examlens.model import ExamTables
 from examlens.operators import exams, history
+from examlens.session import checkpoint_dir
 from examlens.sources import store, tables, uploads as upload_source
 
 
@@ -74,11 +75,13 @@ def refresh_exams(t: ExamTables, root: str) -> DataFrame:
     return versions
 
 
-def upload_bundle(uploads: DataFrame) -> tuple[DataFrame, ExamTables, DataFrame]:
+def upload_bundle(uploads: DataFrame, materialise: bool = False) -> tuple[DataFrame, ExamTables, DataFrame]:
     """Fingerprint uploads and parse each distinct file as its own exam.
 
     Returns (per-fingerprint registry, bundle of the parsed files keyed by
-    the smallest upload id of their bytes, decoded texts).
+    the smallest upload id of their bytes, decoded texts).  With
+    ``materialise`` the parsed records are checkpointed, so jobs that read
+    the bundle many times parse each file once.
     """
     prints = upload_source.fingerprints(uploads)
     registry = prints.groupBy("fingerprint").agg(F.min("exam_upload_id").alias("upload_id"),
@@ -87,7 +90,11 @@ def upload_bundle(uploads: DataFrame) -> tuple[DataFrame, ExamTables, DataFrame]
     texts = upload_source.decoded(reps, "upload_id")
     files = reps.select(F.col("upload_id").alias("file_id"), F.col("file_name").alias("path"),
                         F.col("uploaded_at").alias("received_at"))
-    exports, rows = upload_source.as_landed_tables(upload_source.csv_records(texts), files)
+    records = upload_source.csv_records(texts)
+    if materialise:
+        checkpoint_dir(uploads.sparkSession)
+        records = records.checkpoint(eager=True)
+    exports, rows = upload_source.as_landed_tables(records, files)
     cutoff = F.trim(F.col("cutoff_text"))
     typed = reps.select(F.col("upload_id").alias("export_id"),
                         F.when(cutoff.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), cutoff.cast("double"))
@@ -124,7 +131,7 @@ def upload_status(registry: DataFrame, t: ExamTables, texts: DataFrame) -> DataF
 
 def ingest_uploads(uploads: DataFrame, root: str) -> DataFrame:
     """Load posted export files: one exam per distinct file, stored keyed by its upload id."""
-    registry, t, texts = upload_bundle(uploads)
+    registry, t, texts = upload_bundle(uploads, materialise=True)
     status = upload_status(registry, t, texts)
     quarantine = status.filter(~F.col("valid")).select("upload_id", "fingerprint", "problem")
     store.write_partitions(quarantine, os.path.join(root, "quarantine"), "upload_id")
