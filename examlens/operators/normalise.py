@@ -33,8 +33,13 @@ def cell(position: Column) -> Column:
 
 
 def distinct_rows(export_rows: DataFrame) -> DataFrame:
-    """Export rows with repeated copies of one ``(export_id, row_no)`` removed."""
-    return export_rows.dropDuplicates(["export_id", "row_no"])
+    """Export rows with repeated copies of one ``(export_id, row_no)`` removed.
+
+    Copies are rare, so a map-side partial aggregation would sort every row
+    for almost no reduction; the rows are hash-partitioned on the key first
+    and the copies dropped after the exchange.
+    """
+    return export_rows.repartition("export_id", "row_no").dropDuplicates(["export_id", "row_no"])
 
 
 def rows_with_layout(export_rows: DataFrame, layout: DataFrame) -> DataFrame:
