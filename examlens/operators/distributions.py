@@ -10,11 +10,17 @@ from examlens.operators.exams import with_tables
 
 
 def points_distribution(t: ExamTables, question_id: str | None = None) -> DataFrame:
-    """How many graded answers got each points value, per question (NULL points grouped)."""
-    g = t.graded if question_id is None else t.graded.filter(F.col("question_id") == question_id)
-    return (g.groupBy("export_id", "question_id", "points")
-            .agg(F.count(F.lit(1)).alias("n_answers"), F.first("name").alias("name"),
-                 F.first("unit").alias("unit"), F.first("question_pos").alias("question_pos")))
+    """How many graded answers got each points value, per question (NULL points grouped).
+
+    Answers are counted per (question, points) before they meet the question
+    metadata, so only the small count table takes part in the join.
+    """
+    a = t.answers.filter("graded")
+    if question_id is not None:
+        a = a.filter(F.col("question_id") == question_id)
+    counts = a.groupBy("export_id", "question_id", "points").agg(F.count(F.lit(1)).alias("n_answers"))
+    meta = t.questions.select("export_id", "question_id", "name", "unit", "question_pos")
+    return counts.join(meta, ["export_id", "question_id"], "inner")
 
 
 def unit_points_distribution(t: ExamTables, unit: str | None = None) -> DataFrame:

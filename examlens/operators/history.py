@@ -79,7 +79,7 @@ def student_exam_history(t: ExamTables) -> DataFrame:
 
 def item_reuse_difficulty(t: ExamTables) -> DataFrame:
     """Difficulty of each question id pooled over every current exam that used it."""
-    per_q = scores.per_question(current_tables(t).graded)
+    per_q = scores.per_question(current_tables(t))
     return (per_q.groupBy("question_id")
             .agg(F.count(F.lit(1)).alias("n_exams"),
                  F.sum("n_answers").alias("n_graded_answers"),

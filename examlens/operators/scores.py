@@ -29,15 +29,21 @@ def pct(points_sum: Column, max_sum: Column) -> Column:
     return F.try_divide(F.coalesce(points_sum, F.lit(0.0)) * 100.0, max_sum)
 
 
-def per_question(graded: DataFrame, compat: bool = False) -> DataFrame:
-    """Per (export, question [, student]) sums of points and maxima of graded answers."""
+def per_question(t: ExamTables, compat: bool = False) -> DataFrame:
+    """Per (export, question) sums of points and maxima over graded answers.
+
+    Graded answers are summed per question before they meet the question
+    metadata, so the join is between two per-question tables; a question's
+    maximum is the same for all its answers, so its sum is maximum x count.
+    Questions without metadata drop out, as they do in ``graded``.
+    """
     points = "points_compat" if compat else "points"
+    sums = (t.answers.filter("graded").groupBy("export_id", "question_id")
+            .agg(F.sum(points).alias("points_sum"), F.count(F.lit(1)).alias("n_answers")))
     maximum = parse_points_compat("max_points_raw") if compat else F.col("max_points")
-    return (graded.withColumn("_max", maximum)
-            .groupBy("export_id", "question_id", *QUESTION_ATTRIBUTES)
-            .agg(F.sum(points).alias("points_sum"), F.sum("_max").alias("max_sum"),
-                 F.count(F.lit(1)).alias("n_answers"),
-                 F.first("_max").alias("max_read")))
+    meta = t.questions.select("export_id", "question_id", *QUESTION_ATTRIBUTES, maximum.alias("max_read"))
+    return (sums.join(meta, ["export_id", "question_id"], "inner")
+            .withColumn("max_sum", F.col("max_read") * F.col("n_answers")))
 
 
 def per_student_question(graded: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def _rank_scores(df: DataFrame, group: list[str], tie: list[Column]) -> DataFram
 
 def question_scores(t: ExamTables, compat: bool = False) -> DataFrame:
     """Difficulty of every question with a graded answer, hardest last."""
-    q = per_question(t.graded, compat).select(
+    q = per_question(t, compat).select(
         "export_id", "question_id", "name",
         (F.col("max_read") if compat else F.col("max_points")).alias("max_points"),
         pct(F.col("points_sum"), F.col("max_sum")).alias("pct"))
@@ -65,19 +71,19 @@ def _rollup(per_q: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def item_type_scores(t: ExamTables) -> DataFrame:
-    df = _rollup(per_question(t.graded), ["export_id", "item_type"])
+    df = _rollup(per_question(t), ["export_id", "item_type"])
     return _rank_scores(df, ["export_id"], [F.col("item_type").asc()])
 
 
 def unit_scores(t: ExamTables) -> DataFrame:
     """Score per unit; a blank unit and a missing unit column are separate groups."""
-    df = _rollup(per_question(t.graded), ["export_id", "unit"])
+    df = _rollup(per_question(t), ["export_id", "unit"])
     return _rank_scores(df, ["export_id"], [F.col("unit").asc_nulls_first()])
 
 
 def learning_goal_scores(t: ExamTables) -> DataFrame:
     """Score per learning goal; a goal is one opaque string, NULL goals are dropped."""
-    df = _rollup(per_question(t.graded).filter(F.col("learning_goal").isNotNull()),
+    df = _rollup(per_question(t).filter(F.col("learning_goal").isNotNull()),
                  ["export_id", "learning_goal"])
     return _rank_scores(df, ["export_id"], [F.col("learning_goal").asc()])
 
@@ -128,9 +134,11 @@ def hardest_questions(t: ExamTables, k: int = 5) -> DataFrame:
 
 
 def students_with_graded_answers(t: ExamTables) -> DataFrame:
-    """The students rows of students with at least one graded answer."""
-    return t.students.join(t.graded.select("export_id", "student_id").distinct(),
-                           ["export_id", "student_id"], "left_semi")
+    """The students rows of students with at least one graded answer (of a question with metadata)."""
+    keys = (t.answers.filter("graded").select("export_id", "question_id", "student_id").distinct()
+            .join(t.questions.select("export_id", "question_id"), ["export_id", "question_id"], "left_semi")
+            .select("export_id", "student_id").distinct())
+    return t.students.join(keys, ["export_id", "student_id"], "left_semi")
 
 
 def graded_students(t: ExamTables) -> DataFrame:

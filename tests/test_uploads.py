@@ -39,3 +39,28 @@ def test_parse_quotes_bom_and_fingerprints(spark):
     assert status[3]["problem"] == "encoding" and status[3]["n_sittings"] is None
     answer = t.answers.collect()[0]
     assert answer["response"] == 'line one\nsaid "hi", then' and answer["student_id"] == "7"
+
+
+def test_read_export_files_from_storage(spark, tmp_path):
+    head = header(["q1", "q2"], optional=("Unit",))
+    rows = []
+    for sid in ("1", "2"):
+        r = [""] * len(head)
+        r[head.index("Referentie")] = sid
+        r[head.index("Cijfer")] = "Pass"
+        for q in ("q1", "q2"):
+            r[head.index(f"Naam [{q}]")] = f"name {q}"
+            r[head.index(f"Totaalscore [{q}]")] = "2"
+            r[head.index(f"Daadwerkelijke markering [{q}]")] = "1,5"
+            r[head.index(f"Nagekeken [{q}]")] = "Ja"
+        rows.append(r)
+    (tmp_path / "a.csv").write_bytes(csv_bytes(head, rows, bom=True))
+    (tmp_path / "b.csv").write_bytes(csv_bytes(head, rows[:1], newline="\n"))
+    (tmp_path / "c.csv").write_bytes(b"\xff\xfe not text")
+    exports, export_rows, unreadable = upload_source.read_export_files(spark, str(tmp_path))
+    from examlens.model import ExamTables
+    from examlens.operators import scores
+    t = ExamTables(exports, export_rows)
+    assert exports.count() == 2 and export_rows.count() == 3
+    assert [r["path"].rsplit("/", 1)[-1] for r in unreadable.collect()] == ["c.csv"]
+    assert {round(r["pct"], 1) for r in scores.question_scores(t).collect()} == {75.0}
