@@ -97,7 +97,8 @@ def upload_bundle(uploads: DataFrame, materialise: bool = False) -> tuple[DataFr
     exports, rows = upload_source.as_landed_tables(records, files)
     cutoff = F.trim(F.col("cutoff_text"))
     typed = reps.select(F.col("upload_id").alias("export_id"),
-                        F.when(cutoff.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), cutoff.cast("double"))
+                        F.when(cutoff.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+                               cutoff.try_cast("double"))
                         .alias("cutoff_pct"),
                         F.col("uploaded_at").alias("set_at"), F.lit(None).cast("string").alias("set_by"))
     return registry, ExamTables(exports, rows, typed), texts
