@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from examlens.model import ExamTables
 from examlens.operators import grading, scores
+from examlens.operators.exams import with_tables
 
 
 def exam_versions(t: ExamTables) -> DataFrame:
@@ -100,3 +101,63 @@ def test_pass_rates(t: ExamTables) -> DataFrame:
                  F.sum("n_passed").alias("n_passed"))
             .select("test", "n_exams", "n_students", "n_passed",
                     F.try_divide(F.col("n_passed") * 100.0, F.col("n_students")).alias("pass_pct")))
+
+
+# Reference SQL (DuckDB) for the queries above, over the landed tables.
+_CURRENT = """
+, versions AS (
+    SELECT export_id, path, received_at,
+           row_number() OVER (PARTITION BY path ORDER BY received_at DESC, export_id DESC) AS rn
+    FROM valid
+),
+current_ids AS (SELECT export_id, received_at FROM versions WHERE rn = 1)
+"""
+
+REEXPORT_CHANGES_SQL = with_tables(_CURRENT + """
+, pairs AS (
+    SELECT * FROM (SELECT path, export_id AS old_export_id,
+                          lead(export_id) OVER (PARTITION BY path ORDER BY received_at, export_id) AS new_export_id
+                   FROM valid) WHERE new_export_id IS NOT NULL
+),
+final AS (
+    SELECT a.export_id, a.student_id, a.question_id, a.graded, a.points
+    FROM answers a JOIN students s
+      ON s.export_id = a.export_id AND s.student_id = a.student_id AND s.last_row_no = a.row_no
+)
+SELECT p.path, p.old_export_id, p.new_export_id, n.student_id, n.question_id,
+       o.graded AS old_graded, n.graded AS new_graded, o.points AS old_points, n.points AS new_points
+FROM pairs p
+JOIN final o ON o.export_id = p.old_export_id
+JOIN final n ON n.export_id = p.new_export_id AND n.student_id = o.student_id AND n.question_id = o.question_id
+WHERE o.graded IS DISTINCT FROM n.graded OR o.points IS DISTINCT FROM n.points
+""")
+
+STUDENT_EXAM_HISTORY_SQL = with_tables(_CURRENT + """
+, taken AS (
+    SELECT s.student_id, count(*) AS n_exams,
+           arg_max(s.export_id, c.received_at::VARCHAR || lpad(s.export_id::VARCHAR, 20, '0')) AS last_export_id
+    FROM students s JOIN current_ids c ON c.export_id = s.export_id
+    GROUP BY s.student_id
+),
+graded_history AS (
+    SELECT g.student_id, count(g.grade) AS n_graded,
+           count(*) FILTER (WHERE round(g.grade, 9) >= 5.5) AS n_passed, avg(g.grade) AS mean_grade
+    FROM student_grades g JOIN current_ids c ON c.export_id = g.export_id
+    WHERE g.grade IS NOT NULL
+    GROUP BY g.student_id
+)
+SELECT t.student_id, t.n_exams, coalesce(h.n_graded, 0) AS n_graded, coalesce(h.n_passed, 0) AS n_passed,
+       h.mean_grade, t.last_export_id
+FROM taken t LEFT JOIN graded_history h ON h.student_id = t.student_id
+""")
+
+TEST_PASS_RATES_SQL = with_tables(_CURRENT + """
+, tests AS (
+    SELECT export_id, arg_min(test, last_row_no) AS test FROM forms GROUP BY export_id
+)
+SELECT t.test, count(DISTINCT g.export_id) AS n_exams, count(g.grade) AS n_students,
+       count(*) FILTER (WHERE round(g.grade, 9) >= 5.5) AS n_passed,
+       100.0 * count(*) FILTER (WHERE round(g.grade, 9) >= 5.5) / nullif(count(g.grade), 0) AS pass_pct
+FROM student_grades g JOIN current_ids c ON c.export_id = g.export_id JOIN tests t ON t.export_id = g.export_id
+GROUP BY t.test
+""")

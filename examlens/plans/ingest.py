@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from examlens.model import ExamTables
 from examlens.operators import exams, history
+from examlens.operators.exams import with_tables
 from examlens.session import checkpoint_dir
 from examlens.sources import store, tables, uploads as upload_source
 
@@ -54,9 +55,13 @@ def ingest_exports(t: ExamTables, root: str) -> DataFrame:
     problems = exams.export_validation(t).join(layout.filter(~F.col("valid")), "export_id", "left_semi")
     store.write_partitions(problems, os.path.join(root, "quarantine"), "export_id")
     store.save_tables(normalised_tables(t), root)
-    loaded = t.valid_exports.select("export_id")
-    spark = t.exports.sparkSession
-    return load_counts(spark, root).join(loaded, "export_id", "left_semi")
+    sittings = t.sittings.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_sittings"))
+    loaded = t.valid_exports.select("export_id").join(sittings, "export_id", "left")
+    counts = load_counts(t.exports.sparkSession, root).drop("n_sittings")
+    zero = F.lit(0).cast("long")
+    return loaded.join(counts, "export_id", "left").select(
+        "export_id", *[F.coalesce(c, zero).alias(c) for c in
+                       ("n_sittings", "n_students", "n_forms", "n_questions", "n_answers")])
 
 
 def refresh_exams(t: ExamTables, root: str) -> DataFrame:
@@ -147,3 +152,15 @@ def read_landed(spark: SparkSession, data_dir: str) -> ExamTables:
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_uploads(spark, data_dir)
+
+
+# Reference SQL (DuckDB) for the load counts, over the landed tables.
+INGEST_EXPORTS_SQL = with_tables("""
+SELECT v.export_id,
+       (SELECT count(*) FROM sittings s WHERE s.export_id = v.export_id) AS n_sittings,
+       (SELECT count(*) FROM students s WHERE s.export_id = v.export_id) AS n_students,
+       (SELECT count(*) FROM forms f WHERE f.export_id = v.export_id) AS n_forms,
+       (SELECT count(*) FROM questions q WHERE q.export_id = v.export_id) AS n_questions,
+       (SELECT count(*) FROM answers a WHERE a.export_id = v.export_id) AS n_answers
+FROM valid v
+""")
