@@ -250,8 +250,12 @@ def section_choice_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def student_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A Markdown feedback document per graded student, as ordered lines."""
-    return reports.student_feedback(_tables(spark, data_dir))
+    """A Markdown feedback document per graded student, as ordered lines.
+
+    The feedback reads the normalised tables five ways, so they are
+    checkpointed once first.
+    """
+    return reports.student_feedback(_tables(spark, data_dir).checkpointed())
 
 
 def exam_report(spark: SparkSession, data_dir: str) -> DataFrame:
