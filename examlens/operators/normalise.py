@@ -42,9 +42,41 @@ def distinct_rows(export_rows: DataFrame) -> DataFrame:
     return export_rows.repartition("export_id", "row_no").dropDuplicates(["export_id", "row_no"])
 
 
-def rows_with_layout(export_rows: DataFrame, layout: DataFrame) -> DataFrame:
-    """Distinct rows of every export joined to the export's layout."""
-    return distinct_rows(export_rows).join(layout, "export_id", "inner")
+# A large export's rows are spread over slices of about this many rows.
+SLICE_ROWS = 200_000
+# At most this many of the largest exports are sliced; the list is broadcast.
+MAX_SLICED_EXPORTS = 1_000
+
+
+def large_exports(export_rows: DataFrame, slice_rows: int = SLICE_ROWS,
+                  max_exports: int = MAX_SLICED_EXPORTS) -> DataFrame:
+    """(export_id, n_slices) for the largest exports, those above ``slice_rows`` rows.
+
+    Counting reads only the ``export_id`` column.  The list holds at most
+    ``max_exports`` rows (a distributed top-k), so broadcasting it is bounded.
+    """
+    sizes = export_rows.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    top = sizes.filter(F.col("n_rows") > slice_rows).orderBy(F.desc("n_rows"), "export_id").limit(max_exports)
+    return top.select("export_id", F.ceil(F.col("n_rows") / slice_rows).cast("int").alias("n_slices"))
+
+
+def rows_with_layout(export_rows: DataFrame, layout: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Distinct rows of every export joined to the export's layout.
+
+    The join key is (export_id, slice): rows of a very large export are
+    spread over several slices by a hash of their row number, and that
+    export's layout row is repeated once per slice, so no single task joins
+    a whole campus-wide export.  Other exports have the single slice 0.
+    """
+    sliced = F.broadcast(large_exports(export_rows, slice_rows))
+    rows = (distinct_rows(export_rows).join(sliced, "export_id", "left")
+            .withColumn("slice", F.coalesce(F.pmod(F.xxhash64("row_no"), F.col("n_slices")).cast("int"),
+                                            F.lit(0)))
+            .drop("n_slices"))
+    per_slice = (layout.join(sliced, "export_id", "left")
+                 .withColumn("slice", F.explode(F.sequence(F.lit(0), F.coalesce("n_slices", F.lit(1)) - 1)))
+                 .drop("n_slices"))
+    return rows.join(per_slice, ["export_id", "slice"], "inner").drop("slice")
 
 
 def short_rows(rows: DataFrame) -> DataFrame:
