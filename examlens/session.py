@@ -44,15 +44,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage.  When it is unset
-    (a local session) a fresh folder is created and registered, so that
-    ``DataFrame.checkpoint()`` works the same way everywhere.
+    On a cluster this setting must name shared storage, and the jobs refuse
+    to run without it.  Only a local-mode session with no setting gets a
+    fresh folder of its own, so that ``DataFrame.checkpoint()`` works the
+    same way in tests.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         current = tempfile.mkdtemp(prefix="examlens-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current
 
 
