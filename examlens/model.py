@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlens.functions.parsing import parse_points_compat
 from examlens.operators import layout as layout_ops
 from examlens.operators import normalise
 from examlens.session import checkpoint_dir
@@ -32,6 +33,28 @@ class ExamTables:
         cutoffs = tables.read_cutoffs(spark, data_dir) if with_cutoffs else None
         return cls(tables.read_exports(spark, data_dir), tables.read_export_rows(spark, data_dir), cutoffs)
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, root: str, cutoffs: DataFrame | None = None) -> "ExamTables":
+        """Bundle over tables stored by the export load, for analyses without re-parsing.
+
+        The landed header and cell arrays are not stored, so jobs that read
+        them (validation, the long cell form, unreadable cells) need the
+        landed tables instead.
+        """
+        from examlens.sources import store
+
+        loaded = store.load_tables(spark, root, ("exports", "sittings", "students", "test_forms",
+                                                 "questions", "answers"))
+        out = cls(loaded["exports"].limit(0).select("export_id"), loaded["answers"].limit(0), cutoffs)
+        out.__dict__["valid_exports"] = loaded["exports"].select("export_id", "path", "received_at")
+        for name in ("sittings", "test_forms", "questions"):
+            out.__dict__[name] = loaded[name]
+        last_form = loaded["sittings"].select("export_id", F.col("row_no").alias("last_row_no"), "form")
+        out.__dict__["students"] = loaded["students"].join(last_form, ["export_id", "last_row_no"], "left")
+        out.__dict__["answers"] = loaded["answers"].withColumn(
+            "points_compat", parse_points_compat("points_raw"))
+        return out
+
     def checkpointed(self) -> "ExamTables":
         """A bundle whose normalised tables are computed once and saved.
 

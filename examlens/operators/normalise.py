@@ -173,9 +173,9 @@ def answers(sits: DataFrame) -> DataFrame:
 
 def graded_answers(ans: DataFrame, qs: DataFrame) -> DataFrame:
     """Graded answers with their question's metadata; answers without metadata drop out."""
-    meta = qs.select("export_id", "question_id", "name", "max_points", "max_points_raw", "answer_key",
-                     "item_type", "unit", "learning_goal")
+    meta = qs.select("export_id", "question_id", "question_pos", "name", "max_points", "max_points_raw",
+                     "answer_key", "item_type", "unit", "learning_goal")
     return (ans.filter("graded")
-            .select("export_id", "row_no", "question_id", "question_pos", "student_id", "points",
+            .select("export_id", "row_no", "question_id", "student_id", "points",
                     "points_compat", "points_raw", "response")
             .join(meta, ["export_id", "question_id"], "inner"))

@@ -30,6 +30,15 @@ def normalised_tables(t: ExamTables) -> dict[str, DataFrame]:
     }
 
 
+def stored_tables(t: ExamTables) -> dict[str, DataFrame]:
+    """Everything ``ExamTables.from_store`` reads back: the four tables, the
+    valid exports and the sitting cells by name (without the raw cell array)."""
+    tables_ = normalised_tables(t)
+    tables_["exports"] = t.valid_exports
+    tables_["sittings"] = t.sittings.drop("cells", "questions")
+    return tables_
+
+
 def load_counts(spark: SparkSession, root: str, key: str = "export_id") -> DataFrame:
     """Rows per export in the stored tables, read back from storage."""
     loaded = store.load_tables(spark, root)
@@ -54,7 +63,7 @@ def ingest_exports(t: ExamTables, root: str) -> DataFrame:
     layout = t.layout.select("export_id", "valid")
     problems = exams.export_validation(t).join(layout.filter(~F.col("valid")), "export_id", "left_semi")
     store.write_partitions(problems, os.path.join(root, "quarantine"), "export_id")
-    store.save_tables(normalised_tables(t), root)
+    store.save_tables(stored_tables(t), root)
     sittings = t.sittings.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_sittings"))
     loaded = t.valid_exports.select("export_id").join(sittings, "export_id", "left")
     counts = load_counts(t.exports.sparkSession, root).drop("n_sittings")

@@ -18,7 +18,7 @@ TABLES = ("students", "test_forms", "questions", "answers")
 
 # Columns that spread one export's rows over several write tasks, per table.
 SPREAD = {"students": ["student_id"], "test_forms": ["form"], "questions": ["question_id"],
-          "answers": ["row_no", "question_id"]}
+          "answers": ["row_no", "question_id"], "sittings": ["row_no"]}
 
 
 def write_partitions(df: DataFrame, path: str, key: str, spread: list[str] | None = None) -> None:
