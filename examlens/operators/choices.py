@@ -101,7 +101,7 @@ def key_vs_distractor(t: ExamTables) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the queries above, over the landed tables.
-_CHOICE_TOKENS = """
+CHOICE_TOKENS_SQL = """
 choice_qs AS (
     SELECT export_id, question_id, question_pos, name, answer_key FROM questions
     WHERE item_type IN ('Meerkeuzevraag', 'Meerdere antwoorden', 'Eender/of')
@@ -123,13 +123,13 @@ dist AS (
 )
 """
 
-CHOICE_VOCABULARY_SQL = with_tables(", " + _CHOICE_TOKENS + "SELECT export_id, choice, position FROM vocab")
+CHOICE_VOCABULARY_SQL = with_tables(", " + CHOICE_TOKENS_SQL + "SELECT export_id, choice, position FROM vocab")
 
-CHOICE_DISTRIBUTION_SQL = with_tables(", " + _CHOICE_TOKENS + """
+CHOICE_DISTRIBUTION_SQL = with_tables(", " + CHOICE_TOKENS_SQL + """
 SELECT export_id, question_id, name, answer_key, choice, n_answers FROM dist
 """)
 
-KEY_VS_DISTRACTOR_SQL = with_tables(", " + _CHOICE_TOKENS + """,
+KEY_VS_DISTRACTOR_SQL = with_tables(", " + CHOICE_TOKENS_SQL + """,
 flagged AS (
     SELECT *, list_contains(string_split(answer_key, '| '), choice) AS is_key FROM dist
 ),

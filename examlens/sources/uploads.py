@@ -112,3 +112,12 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> tuple[Data
         .select("path", F.lit("encoding").alias("problem"))
     exports, rows = as_landed_tables(csv_records(texts), files.select("file_id", "path", "received_at"))
     return exports, rows, unreadable
+
+
+# Reference SQL (DuckDB) for the fingerprints, over the landed uploads table.
+UPLOAD_FINGERPRINTS_SQL = """
+SELECT upload_id, md5(content) AS fingerprint,
+       min(upload_id) OVER (PARTITION BY md5(content)) AS exam_upload_id,
+       count(*) OVER (PARTITION BY md5(content)) AS n_same
+FROM uploads
+"""
