@@ -33,6 +33,13 @@ class ExamTables:
         cutoffs = tables.read_cutoffs(spark, data_dir) if with_cutoffs else None
         return cls(tables.read_exports(spark, data_dir), tables.read_export_rows(spark, data_dir), cutoffs)
 
+    def memo(self, key: str, build):
+        """Build a derived table once per bundle (used for rankings that checkpoint)."""
+        cache = self.__dict__.setdefault("_memo", {})
+        if key not in cache:
+            cache[key] = build()
+        return cache[key]
+
     @classmethod
     def from_store(cls, spark: SparkSession, root: str, cutoffs: DataFrame | None = None) -> "ExamTables":
         """Bundle over tables stored by the export load, for analyses without re-parsing.

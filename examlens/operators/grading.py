@@ -48,7 +48,7 @@ def with_points_position(df: DataFrame) -> DataFrame:
 
 def student_scores(t: ExamTables) -> DataFrame:
     """Graded students with their exported total and percentage, highest points first."""
-    return with_points_position(scored_students(t))
+    return t.memo("student_scores", lambda: with_points_position(scored_students(t)))
 
 
 def _graded(scores: DataFrame, cutoffs: DataFrame, compat: bool) -> DataFrame:

@@ -143,6 +143,10 @@ def students_with_graded_answers(t: ExamTables) -> DataFrame:
 
 def graded_students(t: ExamTables) -> DataFrame:
     """Students with at least one graded answer, in name order (code-point comparison)."""
+    return t.memo("graded_students", lambda: _name_ordered_students(t))
+
+
+def _name_ordered_students(t: ExamTables) -> DataFrame:
     return position_within(students_with_graded_answers(t).select("export_id", "student_id", "first_name",
                                                                   "last_name"),
                            ["export_id"],
