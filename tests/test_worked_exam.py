@@ -119,3 +119,10 @@ def test_full_report_orders_sections(exam):
     assert titles == sorted(titles)
     assert doc.index("F102 L102") > doc.index("F101 L101")
     assert doc[doc.index("F102 L102") - 1] == ""
+
+
+def test_report_per_export_selection(exam, spark):
+    selection = spark.createDataFrame([(1, ["summary", "feedback"])], "export_id long, sections array<string>")
+    doc = [r["line"] for r in reports.exam_report(exam, selection=selection).orderBy("line_no").collect()]
+    assert doc[0] == "Form A" and "Gemaakte toetsen" in doc
+    assert "Student scores" not in doc and not any(line.startswith("Unit |") for line in doc)
