@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from examlens.model import ExamTables
 from examlens.operators.layout import header_problems
-from examlens.operators.normalise import distinct_rows, short_rows
+from examlens.operators.normalise import join_per_export, short_rows
 
 
 def export_validation(t: ExamTables) -> DataFrame:
@@ -31,7 +31,7 @@ def export_validation(t: ExamTables) -> DataFrame:
 def export_cells(t: ExamTables) -> DataFrame:
     """One row per distinct sitting row of a valid export and header position."""
     headers = t.exports.join(t.valid_layout.select("export_id"), "export_id", "left_semi")
-    return (distinct_rows(t.export_rows).join(headers.select("export_id", "header"), "export_id")
+    return (join_per_export(t.export_rows, headers.select("export_id", "header"))
             .select("export_id", "row_no", "cells", F.posexplode("header").alias("pos0", "column"))
             .select("export_id", "row_no", (F.col("pos0") + 1).cast("int").alias("position"), "column",
                     F.coalesce(F.try_element_at(F.col("cells"), F.col("pos0") + 1), F.lit("")).alias("value")))

@@ -60,25 +60,31 @@ def large_exports(export_rows: DataFrame, slice_rows: int = SLICE_ROWS,
     return top.select("export_id", F.ceil(F.col("n_rows") / slice_rows).cast("int").alias("n_slices"))
 
 
-def rows_with_layout(export_rows: DataFrame, layout: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Distinct rows of every export joined to the export's layout.
+def join_per_export(export_rows: DataFrame, per_export: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Distinct rows of every export joined to a table with one row per export.
 
     The join key is (export_id, slice): rows of a very large export are
     spread over several slices by a hash of their row number, and that
-    export's layout row is repeated once per slice, so no single task joins
-    a whole campus-wide export.  Other exports have the single slice 0.
+    export's row in ``per_export`` is repeated once per slice, so no single
+    task joins a whole campus-wide export.  Other exports have the single
+    slice 0.
     """
     sliced = F.broadcast(large_exports(export_rows, slice_rows))
     rows = (distinct_rows(export_rows).join(sliced, "export_id", "left")
             .withColumn("slice", F.coalesce(F.pmod(F.xxhash64("row_no"), F.col("n_slices")).cast("int"),
                                             F.lit(0)))
             .drop("n_slices"))
-    per_slice = (layout.join(sliced, "export_id", "left")
+    per_slice = (per_export.join(sliced, "export_id", "left")
                  .withColumn("slice", F.explode(F.sequence(F.lit(0), F.coalesce("n_slices", F.lit(1)) - 1)))
                  .drop("n_slices"))
     return rows.join(per_slice, ["export_id", "slice"], "inner").drop("slice")
 
 
+def rows_with_layout(export_rows: DataFrame, layout: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Distinct rows of every export joined to the export's layout (sliced for large exports)."""
+    return join_per_export(export_rows, layout, slice_rows)
+
+
 def short_rows(rows: DataFrame) -> DataFrame:
     """Per export, the number of distinct rows with fewer cells than header names."""
     return (rows.filter(F.size("cells") < F.col("n_header"))
