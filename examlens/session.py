@@ -9,8 +9,8 @@ row-to-layout join even when that costs one extra shuffle downstream.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -62,10 +62,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder, for intermediate tables."""
+    """A fresh, unique path under the shared checkpoint folder for intermediate tables.
+
+    Only the path is made here; Spark's writers create the folder, whatever
+    the storage scheme of the checkpoint folder.
+    """
     base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    if "://" in base:
-        return path
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=name + "-", dir=base)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
