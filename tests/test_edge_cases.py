@@ -3,7 +3,6 @@
 All names, numbers and answers are made up for the test.
 """
 
-from pyspark.sql import functions as F
 
 from builders import header, sitting_row, tables
 from examlens.operators import choices, exams, grading, scores

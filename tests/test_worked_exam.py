@@ -4,7 +4,6 @@ Names, numbers and answers are made up for the test.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import header, sitting_row, tables
 from examlens.operators import choices, grading, reports, scores
