@@ -19,16 +19,24 @@ from examlens.session import scratch_dir
 ARRIVAL = "doc_id long, text_sha256 string, locator string"
 
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each state partition would otherwise reserve several MB, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession):
     """Streams started inside keep their state in RocksDB instead of the executors' heap."""
-    key, old = "spark.sql.streaming.stateStore.providerClass", None
-    old = spark.conf.get(key)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    old = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
     try:
+        for key, value in STATE_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, old)
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def arrivals(docs: DataFrame) -> DataFrame:
