@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examlens.llm import bloom
 from examlens.llm.components import connected_components
 from examlens.llm.prob_min_hash import Shingler, mixed, signatures
 from examlens.llm.workers import ship_package
@@ -129,7 +130,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, least: float = 0.8) -> Data
     parts = led.groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("parts"))
     homes = stored(led.join(parts, "leader").select(
         "doc_id", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "homes")
-    blocks = stored(docs.join(homes, "doc_id").dropDuplicates(["doc_id"]).groupBy("block").agg(
+    # Most documents share no bucket; the filter keeps their texts out of the shuffle.
+    shared = bloom.possible(docs, "doc_id", bloom.build(homes, "doc_id"))
+    blocks = stored(shared.join(homes, "doc_id").dropDuplicates(["doc_id"]).groupBy("block").agg(
         F.collect_list(F.struct("doc_id", "text")).alias("docs")), "blocks")
 
     spans = members.join(homes, "doc_id").select("bucket", "block").distinct()

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS_PER_KEY = 5
-MOST_BLOCKS = 1 << 18  # the filter has at most so many rows of 12 bytes, which is what gets broadcast
+from examlens.llm import bloom
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -30,19 +29,6 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, upper, lower), path
 
 
-def _bits(key: Column) -> Column:
-    """A word with up to BITS_PER_KEY bits set, chosen by the key."""
-    word = F.lit(0).cast("long")
-    for n in range(BITS_PER_KEY):
-        at = F.pmod(F.shiftright(F.xxhash64(F.lit("bits"), key), 6 * n), F.lit(64)).cast("int")
-        word = word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), at))
-    return word
-
-
-def _block(key: Column, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") -> DataFrame:
     """The verdict of the longest listed entry that covers each URL, or ``otherwise``.
 
@@ -63,16 +49,16 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     if not shapes:
         return urls.select("*", F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict"))
-    n_blocks = min(MOST_BLOCKS, max(1, sum(s.n for s in shapes) // 6))
-    bloom = listed.groupBy(_block(F.col("rule"), n_blocks).alias("block")).agg(F.bit_or(_bits(F.col("rule"))).alias("word"))
+    n_blocks = min(bloom.MOST_BLOCKS, max(1, sum(s.n for s in shapes) // 6))
+    filled = bloom.build(listed, "rule", n_blocks)
 
     parts = F.array_distinct(F.array_compact(F.array(*[
         F.when(F.length("path") >= s.length, F.concat(F.substring_index("host", ".", -s.labels), F.substring("path", 1, s.length)))
         for s in shapes])))
     # The first entry of each row's list stands for the row itself, so rows without parts stay and copies can be counted.
     tried = urls.select("*", F.posexplode(F.concat(F.array(F.lit(None).cast("string")), parts)).alias("nth", "part"))
-    hits = (tried.withColumn("block", _block(F.col("part"), n_blocks)).join(F.broadcast(bloom), "block", "left")
-            .where((F.col("nth") == 0) | (F.col("word").bitwiseAND(_bits(F.col("part"))) == _bits(F.col("part")))))
+    hits = (tried.withColumn("block", bloom.block_of(F.col("part"), n_blocks)).join(F.broadcast(filled), "block", "left")
+            .where((F.col("nth") == 0) | (F.col("word").bitwiseAND(bloom.bits_of(F.col("part"))) == bloom.bits_of(F.col("part")))))
     exact = hits.join(listed.select("rule", "listed_verdict"), hits["part"] == F.col("rule"), "left")
     judged = exact.groupBy("page_id", "host", "path").agg(
         F.count_if(F.col("nth") == 0).cast("int").alias("copies"),
