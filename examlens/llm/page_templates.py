@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from examlens.llm.url_filter import url_parts
 from examlens.llm.workers import ship_package
+from examlens.session import scratch_dir
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -173,7 +174,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     ship_package(pages.sparkSession)
     pages = pages.select("page_id", "url", url_parts(F.col("url"))[0].alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    main = deduce_templates(pages.select("page_id", "host", "html")).select("host", "main")
+    # Stored, the templates have a known size, and Spark can see whether they are small enough to broadcast.
+    stored = scratch_dir(pages.sparkSession, "page-templates")
+    deduce_templates(pages.select("page_id", "host", "html")).write.parquet(stored)
+    main = pages.sparkSession.read.parquet(stored).select("host", "main")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,8 +2,8 @@
 
 The word-level BPE file drops white space, so a text's ids are those of its words in a row.
 Every distinct word is encoded once per worker by the tokenizers library and looked up after.
-Printable ASCII words go straight to the library's model: for them its normalising is lower
-case, and its splitting is ``_ASCII_PIECES``.
+Ordinary words go straight to the library's model, as for them its normalising is lower case and
+its splitting is ``_PIECES``; a word that ends in a comma or full stop has the ids of both parts.
 """
 
 from __future__ import annotations
@@ -14,13 +14,18 @@ import re
 from array import array
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
+from examlens.llm.byte_pairs import byte_symbols
 from examlens.llm.workers import Vocabulary
 
 # Python splits words at these separators, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]").search
-_ASCII_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+# Latin letters, digits and punctuation, for which lower case works letter by letter and nothing composes.
+_ORDINARY = re.compile("[!-~¡-¬®-įĲ-ň\u014a-\u017e]+").fullmatch
+_SYMBOLS = str.maketrans({chr(byte): symbol for symbol, byte in byte_symbols().items()})
 
 
 class WordEncoder:
@@ -31,6 +36,7 @@ class WordEncoder:
         self.library = Tokenizer.from_str(content.decode())
         self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
+        self.marks = dict(zip(",.", self._encode([",", "."])))
         self.most = most
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -38,14 +44,19 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Add new words to the known ones."""
-        others, tokenize = [], self.library.model.tokenize
+        others, known, tokenize = [], self.words, self.library.model.tokenize
         for word in words:
-            if word.isascii() and word.isprintable():
-                ids = [token.id for piece in _ASCII_PIECES(word.lower()) for token in tokenize(piece)]
-                self.words[word] = array("I", ids).tobytes()
+            if word[-1] in ",." and word[-2:-1].isalpha() and (stem := known.get(word[:-1])):
+                known[word] = stem + self.marks[word[-1]]
+            elif _ORDINARY(word):
+                lower = word.lower()
+                pieces = (lower,) if lower.isalpha() else _PIECES(lower)
+                known[word] = array("I", [
+                    token.id for piece in pieces
+                    for token in tokenize(piece if piece.isascii() else piece.encode().decode("latin-1").translate(_SYMBOLS))]).tobytes()
             else:
                 others.append(word)
-        self.words.update(zip(others, self._encode(others)))
+        known.update(zip(others, self._encode(others)))
 
     def encode(self, text: str) -> bytes:
         """Ids of one whole text; one with added tokens or rare separators goes to the library whole."""
