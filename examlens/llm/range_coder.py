@@ -79,6 +79,6 @@ class RangeCoder:
             x[low] = (x[low] << np.uint64(32)) | words[at:at + len(low)]
             at += len(low)
             state[:len(x)] = x
-        if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
+        if (state != LOW).any() or zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
             raise ValueError("a block of token ids is damaged")
         return ids

@@ -94,20 +94,22 @@ def learn_lexicon(texts: list[tuple[str, int]]) -> frozenset[str]:
     of their words only one counts.
     """
     found, totals, seen = (Counter(), Counter()), [0, 0], set()
-    for text, label in texts:
+    for text, label in sorted(texts, key=lambda x: -x[1]):  # toxic ones first: only their keys need counting
         words = set(_LETTERS.findall(text.lower()))
         mark = min((xxhash.xxh3_64_intdigest(w) for w in words), default=0)
         if mark in seen:
             continue
         seen.add(mark)
         totals[label] += 1
-        found[label].update({key for word in words for key in keys_of(word)})
+        keys = {key for word in words for key in keys_of(word)}
+        found[label].update(keys if label else keys & found[1].keys())
     clean, toxic = totals
     if not clean or not toxic:
         return frozenset()
     # A key that is in n texts is in toxic ones only with a chance of share ** n; fewer than a tenth of a key may pass so.
     share, keys_in = toxic / (clean + toxic), Counter((found[0] + found[1]).values())
-    least = next(n for n in count(3) if keys_in[n] * share**n < 0.1)
+    # Of the keys in n texts, those that no toxic text has were not counted.
+    least = next(n for n in count(3) if keys_in[n] / (1 - (1 - share) ** n) * share**n < 0.1)
     return frozenset(k for k, n in found[1].items()
                      if n >= least + 3 * found[0][k] and (n + 0.5) / (toxic + 1) >= 20 * (found[0][k] + 0.5) / (clean + 1))
 
