@@ -56,8 +56,9 @@ class ExamTables:
         out.__dict__["valid_exports"] = loaded["exports"].select("export_id", "path", "received_at")
         for name in ("sittings", "test_forms", "questions"):
             out.__dict__[name] = loaded[name]
-        last_form = loaded["sittings"].select("export_id", F.col("row_no").alias("last_row_no"), "form")
-        out.__dict__["students"] = loaded["students"].join(last_form, ["export_id", "last_row_no"], "left")
+        seen = loaded["sittings"].groupBy("export_id", "student_id").agg(
+            F.max_by("form", "row_no").alias("form"), F.max("has_graded").alias("has_graded"))
+        out.__dict__["students"] = loaded["students"].join(seen, ["export_id", "student_id"], "left")
         out.__dict__["answers"] = loaded["answers"].withColumn(
             "points_compat", parse_points_compat("points_raw"))
         return out

@@ -1,9 +1,9 @@
 """Multiple-choice analysis: vocabulary, distractor counts and the key matrix.
 
-Responses are counted per (export, question, response) before they are split
-into choices, so the shuffle carries one partial row per distinct response
-and task whatever the cohort size; splitting and the join to the (small)
-choice-question table happen after that.
+Only responses to choice questions are kept, so essays are never compared.  They
+are counted per (export, question, response) before they are split into choices,
+which leaves one partial row per distinct response and task whatever the cohort
+size.
 
 A response is split on the literal pipe-plus-space; 'A|B' is one token and
 tokens are not trimmed.  Whether a choice is part of the key is a token test
@@ -30,10 +30,10 @@ def choice_question_rows(t: ExamTables) -> DataFrame:
 
 def token_counts(t: ExamTables) -> DataFrame:
     """Per choice question and token, how often non-blank responses hold it."""
-    responses = (t.answers.filter(F.col("response") != "")
-                 .groupBy("export_id", "question_id", "response").agg(F.count(F.lit(1)).alias("n")))
-    chosen = responses.join(choice_question_rows(t).select("export_id", "question_id"),
-                            ["export_id", "question_id"], "left_semi")
+    asked = choice_question_rows(t).select("export_id", "question_id")
+    chosen = (t.answers.filter(F.col("response") != "").select("export_id", "question_id", "response")
+              .join(asked, ["export_id", "question_id"], "left_semi")
+              .groupBy("export_id", "question_id", "response").agg(F.count(F.lit(1)).alias("n")))
     return (chosen.select("export_id", "question_id", "n", F.explode(split_choices("response")).alias("choice"))
             .groupBy("export_id", "question_id", "choice").agg(F.sum("n").alias("n_answers")))
 

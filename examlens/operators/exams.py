@@ -44,7 +44,7 @@ def question_columns(t: ExamTables) -> DataFrame:
 
 
 def exam_students(t: ExamTables) -> DataFrame:
-    return t.students.drop("form")
+    return t.students.drop("form", "has_graded")
 
 
 def exam_test_forms(t: ExamTables) -> DataFrame:

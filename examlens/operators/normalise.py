@@ -1,15 +1,12 @@
 """Normalise export rows into sittings, students, test forms, questions and answers.
 
-The only full shuffle of the raw rows is the removal of copies, keyed on
-``(export_id, row_no)``, which spreads evenly however large one export is.
-Rows then meet their export's layout in a join on ``export_id``; adaptive
-execution broadcasts the layout when it is small and splits a hot export
-otherwise.  From there:
+The only full shuffle of the raw rows brings copies of a row together and to their export's
+layout.  From there:
 
 * answers are one ``inline(transform(...))`` over the layout per row (narrow);
-* students, forms and the question-metadata row are ``max_by`` aggregates,
-  which combine map-side, so a hot export or form sends one partial row per
-  task through the shuffle.
+* students, forms and the question-metadata row are ``max_by`` aggregates, which combine
+  map-side, so a hot export or form sends one partial row per task through the shuffle;
+* whether a sitting has a graded answer is read inside its own row.
 """
 
 from __future__ import annotations
@@ -32,52 +29,26 @@ def cell(position: Column) -> Column:
     return F.when(position.isNotNull(), F.coalesce(F.try_element_at(F.col("cells"), position), F.lit("")))
 
 
-def distinct_rows(export_rows: DataFrame) -> DataFrame:
-    """Export rows with repeated copies of one ``(export_id, row_no)`` removed.
-
-    Copies are rare, so a map-side partial aggregation would sort every row
-    for almost no reduction; the rows are hash-partitioned on the key first
-    and the copies dropped after the exchange.
-    """
-    return export_rows.repartition("export_id", "row_no").dropDuplicates(["export_id", "row_no"])
-
-
-# A large export's rows are spread over slices of about this many rows.
+# Rows of an export are dealt to slices of so many row numbers, so no task holds a whole large exam.
 SLICE_ROWS = 200_000
-# At most this many of the largest exports are sliced; the list is broadcast.
-MAX_SLICED_EXPORTS = 1_000
-
 
-def large_exports(export_rows: DataFrame, slice_rows: int = SLICE_ROWS,
-                  max_exports: int = MAX_SLICED_EXPORTS) -> DataFrame:
-    """(export_id, n_slices) for the largest exports, those above ``slice_rows`` rows.
 
-    Counting reads only the ``export_id`` column.  The list holds at most
-    ``max_exports`` rows (a distributed top-k), so broadcasting it is bounded.
-    """
-    sizes = export_rows.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    top = sizes.filter(F.col("n_rows") > slice_rows).orderBy(F.desc("n_rows"), "export_id").limit(max_exports)
-    return top.select("export_id", F.ceil(F.col("n_rows") / slice_rows).cast("int").alias("n_slices"))
+def sliced(export_rows: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Export rows with the slice that their row number falls in."""
+    return export_rows.withColumn("slice", F.floor(F.col("row_no") / slice_rows))
 
 
 def join_per_export(export_rows: DataFrame, per_export: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Distinct rows of every export joined to a table with one row per export.
 
-    The join key is (export_id, slice): rows of a very large export are
-    spread over several slices by a hash of their row number, and that
-    export's row in ``per_export`` is repeated once per slice, so no single
-    task joins a whole campus-wide export.  Other exports have the single
-    slice 0.
+    The rows are shuffled once, by (export_id, slice): repeated copies of a row meet there and are
+    dropped, and so does the export's row of ``per_export``, which is repeated for each slice that
+    occurs.  The same rule holds for exports of any size.
     """
-    sliced = F.broadcast(large_exports(export_rows, slice_rows))
-    rows = (distinct_rows(export_rows).join(sliced, "export_id", "left")
-            .withColumn("slice", F.coalesce(F.pmod(F.xxhash64("row_no"), F.col("n_slices")).cast("int"),
-                                            F.lit(0)))
-            .drop("n_slices"))
-    per_slice = (per_export.join(sliced, "export_id", "left")
-                 .withColumn("slice", F.explode(F.sequence(F.lit(0), F.coalesce("n_slices", F.lit(1)) - 1)))
-                 .drop("n_slices"))
-    return rows.join(per_slice, ["export_id", "slice"], "inner").drop("slice")
+    rows = (sliced(export_rows, slice_rows).repartition("export_id", "slice")
+            .dropDuplicates(["export_id", "slice", "row_no"]))
+    slices = sliced(export_rows.select("export_id", "row_no"), slice_rows).select("export_id", "slice").distinct()
+    return rows.join(per_export.join(slices, "export_id"), ["export_id", "slice"]).drop("slice")
 
 
 def rows_with_layout(export_rows: DataFrame, layout: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -101,7 +72,8 @@ def sittings(rows: DataFrame) -> DataFrame:
     return (rows.filter("valid")
             .select("export_id", "row_no", "cells", "questions", *named)
             .withColumn("student_raw", F.trim("student_raw"))
-            .withColumn("student_id", canonical_student("student_raw")))
+            .withColumn("student_id", canonical_student("student_raw"))
+            .withColumn("has_graded", F.exists("questions", lambda q: F.coalesce(is_graded(cell(q["p_graded"])), F.lit(False)))))
 
 
 def students(sits: DataFrame) -> DataFrame:
@@ -110,11 +82,11 @@ def students(sits: DataFrame) -> DataFrame:
                              "points_raw", "max_points_raw", "result", "form"), "row_no")
     return (sits.groupBy("export_id", "student_id")
             .agg(last.alias("s"), F.max("row_no").alias("last_row_no"),
-                 F.count(F.lit(1)).alias("n_rows"))
+                 F.count(F.lit(1)).alias("n_rows"), F.max("has_graded").alias("has_graded"))
             .select("export_id", "student_id", "s.first_name", "s.last_name", "s.gender", "s.keycode",
                     parse_points("s.points_raw").alias("points"),
                     parse_points("s.max_points_raw").alias("max_points"),
-                    "s.result", "last_row_no", "n_rows", "s.form"))
+                    "s.result", "last_row_no", "n_rows", "s.form", "has_graded"))
 
 
 def test_forms(sits: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from examlens.functions.parsing import parse_points_compat
 from examlens.model import ExamTables
 from examlens.operators.exams import with_tables
+from examlens.operators.layout import INVALID_RESULT
 from examlens.operators.ranking import position_within, small_group_position
 
 QUESTION_ATTRIBUTES = ["name", "question_pos", "max_points", "item_type", "unit", "learning_goal"]
@@ -134,11 +135,13 @@ def hardest_questions(t: ExamTables, k: int = 5) -> DataFrame:
 
 
 def students_with_graded_answers(t: ExamTables) -> DataFrame:
-    """The students rows of students with at least one graded answer (of a question with metadata)."""
-    keys = (t.answers.filter("graded").select("export_id", "question_id", "student_id").distinct()
-            .join(t.questions.select("export_id", "question_id"), ["export_id", "question_id"], "left_semi")
-            .select("export_id", "student_id").distinct())
-    return t.students.join(keys, ["export_id", "student_id"], "left_semi")
+    """The students rows of students with at least one graded answer (of a question with metadata).
+
+    Questions have metadata exactly where their export has a row that is not 'Ongeldig', so no
+    answer needs to leave its row.
+    """
+    described = t.sittings.filter(~F.col("result").eqNullSafe(INVALID_RESULT)).select("export_id").distinct()
+    return t.students.filter("has_graded").join(described, "export_id", "left_semi").drop("has_graded")
 
 
 def graded_students(t: ExamTables) -> DataFrame:

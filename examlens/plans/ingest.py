@@ -17,7 +17,7 @@ from examlens.model import ExamTables
 from examlens.operators import exams, history
 from examlens.operators.exams import with_tables
 from examlens.session import checkpoint_dir
-from examlens.sources import store, tables, uploads as upload_source
+from examlens.sources import store, uploads as upload_source
 
 
 def normalised_tables(t: ExamTables) -> dict[str, DataFrame]:
@@ -36,12 +36,13 @@ def stored_tables(t: ExamTables) -> dict[str, DataFrame]:
     tables_ = normalised_tables(t)
     tables_["exports"] = t.valid_exports
     tables_["sittings"] = t.sittings.drop("cells", "questions")
+    tables_["questions"] = t.questions
     return tables_
 
 
 def load_counts(spark: SparkSession, root: str, key: str = "export_id") -> DataFrame:
     """Rows per export in the stored tables, read back from storage."""
-    loaded = store.load_tables(spark, root)
+    loaded = store.load_tables(spark, root, key=key)
     answers = loaded["answers"]
     sittings = answers.select(key, "row_no").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("n_sittings"))
     out = loaded["students"].groupBy(key).agg(F.count(F.lit(1)).alias("n_students"))
@@ -63,7 +64,7 @@ def ingest_exports(t: ExamTables, root: str) -> DataFrame:
     layout = t.layout.select("export_id", "valid")
     problems = exams.export_validation(t).join(layout.filter(~F.col("valid")), "export_id", "left_semi")
     store.write_partitions(problems, os.path.join(root, "quarantine"), "export_id")
-    store.save_tables(stored_tables(t), root)
+    store.save_tables(stored_tables(t), root, t.valid_exports.select("export_id"))
     sittings = t.sittings.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_sittings"))
     loaded = t.valid_exports.select("export_id").join(sittings, "export_id", "left")
     counts = load_counts(t.exports.sparkSession, root).drop("n_sittings")
@@ -85,7 +86,7 @@ def refresh_exams(t: ExamTables, root: str) -> DataFrame:
     current = history.current_tables(t)
     keys = versions.select("export_id", F.sha2("path", 256).alias("exam_key"))
     keyed = {name: df.join(keys, "export_id") for name, df in normalised_tables(current).items()}
-    store.save_tables(keyed, root, key="exam_key")
+    store.save_tables(keyed, root, versions.select(F.sha2("path", 256).alias("exam_key")), key="exam_key")
     return versions
 
 
@@ -128,12 +129,13 @@ def upload_status(registry: DataFrame, t: ExamTables, texts: DataFrame) -> DataF
     questions = exams.question_columns(t).groupBy("export_id").agg(F.count(F.lit(1)).alias("n_questions"))
     students = t.sittings.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_sittings"),
                                                    F.count_distinct("student_id").alias("n_students"))
-    out = (registry.join(undecodable, "upload_id", "left")
+    headed = t.exports.select(F.col("export_id").alias("upload_id"), F.lit(True).alias("has_header"))
+    out = (registry.join(undecodable, "upload_id", "left").join(headed, "upload_id", "left")
            .join(problems.withColumnRenamed("export_id", "upload_id"), "upload_id", "left")
            .join(students.withColumnRenamed("export_id", "upload_id"), "upload_id", "left")
            .join(questions.withColumnRenamed("export_id", "upload_id"), "upload_id", "left"))
     problem = (F.when(F.col("bad_encoding").isNotNull(), F.lit("encoding"))
-               .when(F.coalesce("has_missing", F.lit(False)), F.lit("missing_column"))
+               .when(F.coalesce("has_missing", F.col("has_header").isNull()), F.lit("missing_column"))
                .when(F.coalesce("has_repeated", F.lit(False)), F.lit("repeated_column")))
     valid = problem.isNull()
     zero = F.lit(0).cast("long")
@@ -151,18 +153,10 @@ def ingest_uploads(uploads: DataFrame, root: str) -> DataFrame:
     quarantine = status.filter(~F.col("valid")).select("upload_id", "fingerprint", "problem")
     store.write_partitions(quarantine, os.path.join(root, "quarantine"), "upload_id")
     keyed = {name: df.withColumnRenamed("export_id", "upload_id") for name, df in normalised_tables(t).items()}
-    store.save_tables(keyed, root, key="upload_id")
+    store.save_tables(keyed, root, status.filter("valid").select("upload_id"), key="upload_id")
     return status
 
 
-def read_landed(spark: SparkSession, data_dir: str) -> ExamTables:
-    return ExamTables.from_dir(spark, data_dir)
-
-
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_uploads(spark, data_dir)
-
-
 # Reference SQL (DuckDB) for the load counts, over the landed tables.
 INGEST_EXPORTS_SQL = with_tables("""
 SELECT v.export_id,

@@ -1,17 +1,19 @@
 """The stored normalised tables.
 
-Students, test forms, questions and answers are written as Parquet, one
-folder per table, partitioned by a key column with dynamic partition
-overwrite: writing an export (or an exam) again replaces exactly its own
-partitions and leaves every other partition as it was, so a rerun or a
-restart after a failure never duplicates rows.
+Students, test forms, questions and answers are written as Parquet, one folder per table,
+partitioned by a key column with dynamic partition overwrite.  Every load has a version, which
+its rows carry; ``versions`` says which one holds for a key.  It is written last, and readers
+keep the rows of that version only, so a table that is now empty for an export keeps none of the
+export's earlier rows.  A rerun or a restart after a failure never duplicates rows.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("students", "test_forms", "questions", "answers")
 
@@ -33,14 +35,18 @@ def write_partitions(df: DataFrame, path: str, key: str, spread: list[str] | Non
      .partitionBy(key).parquet(path))
 
 
-def save_tables(tables: dict[str, DataFrame], root: str, key: str = "export_id") -> None:
+def save_tables(tables: dict[str, DataFrame], root: str, keys: DataFrame, key: str = "export_id") -> None:
+    """Replace what the store holds for ``keys``, one row per key of this load, by ``tables``."""
+    version = F.lit(uuid.uuid4().hex)
     for name, df in tables.items():
-        write_partitions(df, os.path.join(root, name), key, SPREAD.get(name))
+        write_partitions(df.withColumn("version", version), os.path.join(root, name), key, SPREAD.get(name))
+    write_partitions(keys.distinct().withColumn("version", version), os.path.join(root, "versions"), key)
 
 
-def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, name))
+def load_table(spark: SparkSession, root: str, name: str, key: str = "export_id") -> DataFrame:
+    current = spark.read.parquet(os.path.join(root, "versions"))
+    return spark.read.parquet(os.path.join(root, name)).join(current, [key, "version"], "left_semi").drop("version")
 
 
-def load_tables(spark: SparkSession, root: str, names=TABLES) -> dict[str, DataFrame]:
-    return {name: load_table(spark, root, name) for name in names}
+def load_tables(spark: SparkSession, root: str, names=TABLES, key: str = "export_id") -> dict[str, DataFrame]:
+    return {name: load_table(spark, root, name, key) for name in names}

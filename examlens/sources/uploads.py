@@ -5,7 +5,7 @@ exam, identified by their MD5 digest.  Each distinct file is decoded as UTF-8
 (a byte-order mark is dropped; undecodable files are quarantined) and split
 into records.  Record boundaries depend on the quoting state of everything
 before them, so a file is parsed sequentially by one Python call with the
-standard ``csv`` module inside ``mapInPandas``; Spark spreads the files over
+standard ``csv`` module inside ``mapInArrow``; Spark spreads the files over
 tasks.  The parsed records take the shape of the landed ``exports`` and
 ``export_rows`` tables, so every job downstream is the same.
 
@@ -19,12 +19,12 @@ import csv
 import io
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The record parser runs on Python workers; ship this module's code with the
 # task so workers need no installed copy of the package.
@@ -32,13 +32,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UTF8_BOM = bytes([0xEF, 0xBB, 0xBF])
 
-RECORDS_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType()),
-    T.StructField("record_no", T.LongType()),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-])
-
-
 def fingerprints(uploads: DataFrame) -> DataFrame:
     """One row per upload: MD5 of its bytes, the smallest upload id with those bytes, and their count."""
     digests = uploads.select("upload_id", F.md5("content").alias("fingerprint"))
@@ -56,21 +49,19 @@ def decoded(files: DataFrame, id_col: str, content_col: str = "content") -> Data
                         F.try_validate_utf8(body.cast("string")).alias("text"))
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+RECORDS_PER_CHUNK = 1_000
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each file, blank lines left out, a bounded number at a time."""
+    csv.field_size_limit(sys.maxsize)  # essays can be longer than the module's default
     for batch in batches:
-        ids, numbers, rows = [], [], []
-        for file_id, text in zip(batch["file_id"], batch["text"]):
-            if text is None:
-                continue
-            for number, record in enumerate(csv.reader(io.StringIO(text, newline=""))):
-                if not record:
-                    continue
-                ids.append(file_id)
-                numbers.append(number)
-                rows.append(record)
-        yield pd.DataFrame({"file_id": pd.Series(ids, dtype="int64"),
-                            "record_no": pd.Series(numbers, dtype="int64"),
-                            "cells": rows})
+        for file_id, text in zip(batch.column("file_id"), batch.column("text")):
+            records = enumerate(filter(None, csv.reader(io.StringIO(text.as_py(), newline=""))))
+            while chunk := list(islice(records, RECORDS_PER_CHUNK)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file_id.as_py()] * len(chunk), file_id.type), pa.array([n for n, _ in chunk], pa.int64()),
+                     pa.array([cells for _, cells in chunk], pa.list_(pa.string()))], ["file_id", "record_no", "cells"])
 
 
 def csv_records(texts: DataFrame) -> DataFrame:
@@ -79,7 +70,9 @@ def csv_records(texts: DataFrame) -> DataFrame:
     Record 0 is the header; quoted cells may hold commas, doubled quotes and
     line breaks, which are kept as written.
     """
-    return texts.filter(F.col("text").isNotNull()).mapInPandas(_parse_batches, RECORDS_SCHEMA)
+    kind = texts.schema["file_id"].dataType.simpleString()
+    return texts.filter(F.col("text").isNotNull()).mapInArrow(
+        _parse_batches, f"file_id {kind}, record_no long, cells array<string>")
 
 
 def as_landed_tables(records: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,18 +92,18 @@ def as_landed_tables(records: DataFrame, files: DataFrame) -> tuple[DataFrame, D
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read export CSV files from storage as (exports, export_rows, unreadable).
 
-    Each file becomes one export whose id is derived from the MD5 of its
-    bytes, so the same file read twice is the same export.  ``unreadable``
-    lists files that are not valid UTF-8.
+    An export's id is the MD5 of its file's bytes.  Equal bytes under several names are one export,
+    with the first path and the earliest time; they are parsed once.  ``unreadable`` lists files
+    that are not valid UTF-8 ('encoding') or have no header ('missing_column').
     """
-    files = (spark.read.format("binaryFile").load(paths)
-             .select("path", F.col("modificationTime").alias("received_at"), "content",
-                     F.md5("content").alias("fingerprint")))
-    files = files.withColumn("file_id", F.conv(F.substring("fingerprint", 1, 15), 16, 10).cast("long"))
-    texts = decoded(files, "file_id")
-    unreadable = texts.filter(F.col("text").isNull()).join(files.select("file_id", "path"), "file_id") \
-        .select("path", F.lit("encoding").alias("problem"))
-    exports, rows = as_landed_tables(csv_records(texts), files.select("file_id", "path", "received_at"))
+    found = (spark.read.format("binaryFile").load(paths)
+             .select("path", F.col("modificationTime").alias("received_at"), "content", F.md5("content").alias("file_id")))
+    files = found.groupBy("file_id").agg(F.min("path").alias("path"), F.min("received_at").alias("received_at"))
+    texts = decoded(found.join(files.select("path"), "path", "left_semi"), "file_id")
+    exports, rows = as_landed_tables(csv_records(texts), files)
+    problem = F.when(F.col("text").isNull(), "encoding").when(F.trim(F.col("text"), F.lit("\r\n")) == "", "missing_column")
+    unreadable = (texts.select("file_id", problem.alias("problem")).where("problem IS NOT NULL")
+                  .join(found.select("file_id", "path"), "file_id").select("path", "problem"))
     return exports, rows, unreadable
 
 

@@ -55,7 +55,7 @@ def _process_batch(root: str):
         prints = registry.select(F.col("upload_id").alias("export_id"), "fingerprint")
         keyed = {name: df.join(prints, "export_id").drop("export_id")
                  for name, df in ingest.normalised_tables(t).items()}
-        store.save_tables(keyed, os.path.join(root, "tables"), key="fingerprint")
+        store.save_tables(keyed, os.path.join(root, "tables"), registry.select("fingerprint"), key="fingerprint")
 
     return process
 

@@ -22,10 +22,23 @@ def test_sliced_join_matches_unsliced(spark):
     plain = tables(spark, [(1, "big.csv", head, rows), small])
     sliced = tables(spark, [(1, "big.csv", head, rows), small])
     sliced.__dict__["rows"] = normalise.rows_with_layout(sliced.export_rows, sliced.layout, slice_rows=9)
-    assert normalise.large_exports(sliced.export_rows, 9).collect()[0]["n_slices"] == 14
     for build in (scores.question_scores, scores.unit_scores, scores.student_unit_scores):
         want = build(plain)
         got = build(sliced)
         assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
     assert plain.answers.count() == sliced.answers.count() == 361
     assert sliced.students.agg(F.sum("n_rows")).collect()[0][0] == 121
+
+
+def test_rows_are_shuffled_once(spark):
+    head = header(["q1"])
+    t = tables(spark, [(1, "a.csv", head, [(1, sitting_row(head, {"Referentie": "1"}, {"q1": {}}))])])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        physical = t.rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    lines = physical.splitlines()
+    carrying = [i for i, line in enumerate(lines) if "Exchange" in line and any("cells" in x for x in lines[i + 1:i + 2])]
+    assert len(carrying) == 1, physical
