@@ -263,6 +263,16 @@ def exam_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.exam_report(_tables(spark, data_dir).checkpointed())
 
 
+def exam_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of each export's full report, numbered as in the document."""
+    return exam_report(spark, data_dir).withColumn("line_no", F.col("line_no").cast("int"))
+
+
+def student_feedback_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of each graded student's feedback document."""
+    return student_feedback(spark, data_dir).withColumn("line_no", F.col("line_no").cast("int"))
+
+
 # -- operations and audit ---------------------------------------------------------
 
 def exam_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

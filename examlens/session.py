@@ -9,7 +9,6 @@ row-to-layout join even when that costs one extra shuffle downstream.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,17 +43,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name shared storage, and the jobs refuse
-    to run without it.  Only a local-mode session with no setting gets a
-    fresh folder of its own, so that ``DataFrame.checkpoint()`` works the
-    same way in tests.
+    Where the setting is missing, a new folder under the session's warehouse is used and set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-        current = tempfile.mkdtemp(prefix="examlens-checkpoint-")
+        current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)

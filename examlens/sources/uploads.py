@@ -94,7 +94,7 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> tuple[Data
 
     An export's id is the MD5 of its file's bytes.  Equal bytes under several names are one export,
     with the first path and the earliest time; they are parsed once.  ``unreadable`` lists files
-    that are not valid UTF-8 ('encoding') or have no header ('missing_column').
+    that are not valid UTF-8 ('encoding') or have no header ('missing_column'); files of zero bytes are passed over by Spark's reader.
     """
     found = (spark.read.format("binaryFile").load(paths)
              .select("path", F.col("modificationTime").alias("received_at"), "content", F.md5("content").alias("file_id")))

@@ -21,4 +21,4 @@ def test_plan_is_native(spark, data_root, name):
 def test_scan_prunes_columns(spark, data_root):
     df = batch.exam_question_columns(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "received_at" not in plan.split("ReadSchema")[-1].split("\n")[0] or "header" in plan
+    assert "header:array<string>" in plan and "path:string" not in plan and "cells" not in plan

@@ -2,9 +2,11 @@
 
 import os
 
+from builders import header, sitting_row, tables
 from examlens.model import ExamTables
 from examlens.operators import grading, scores
-from examlens.plans import ingest
+from examlens.plans import ingest, publish
+from examlens.sources import store
 
 
 def same(a, b):
@@ -21,3 +23,30 @@ def test_store_round_trip_and_reload(spark, data_root, tmp_path):
     assert same(scores.question_scores(stored), scores.question_scores(landed))
     assert same(grading.student_grades(stored), grading.student_grades(landed))
     assert same(scores.unit_scores(stored), scores.unit_scores(landed))
+
+
+def test_a_reload_leaves_nothing_of_the_earlier_version(spark, tmp_path):
+    head, root = header(["q1"]), str(tmp_path / "reloaded")
+    graded = {"q1": {"Naam": "n", "Totaalscore": "1", "Daadwerkelijke markering": "1", "Nagekeken": "Ja"}}
+
+    def exam(export_id, result):
+        return export_id, f"{export_id}.csv", head, [(1, sitting_row(head, {"Referentie": "1", "Cijfer": result}, graded))]
+
+    ingest.ingest_exports(tables(spark, [exam(1, "Pass"), exam(2, "Pass")]), root).collect()
+    for _ in range(2):
+        ingest.ingest_exports(tables(spark, [exam(1, "Ongeldig")]), root).collect()
+        assert [r.export_id for r in store.load_table(spark, root, "questions").collect()] == [2]
+        assert sorted(r.export_id for r in store.load_table(spark, root, "answers").collect()) == [1, 2]
+    loaded = ExamTables.from_store(spark, root)
+    assert [r.export_id for r in scores.question_scores(loaded, compat=True).collect()] == [2]
+    assert [r.export_id for r in scores.graded_students(loaded).collect()] == [2]
+    assert scores.student_unit_scores(loaded).count() == 1
+
+
+def test_roster_files(spark, tmp_path):
+    head = header(["q1"])
+    rows = [(n, sitting_row(head, {"Referentie": str(n), "Voornaam": 'A "x", y', "Achternaam": "B ", "Sleutelcode": "k"}, {"q1": {}})) for n in (1, 2)]
+    publish.review_roster_export(tables(spark, [(1, "a.csv", head, rows)]), str(tmp_path / "roster"), "example.org")
+    files = list((tmp_path / "roster").rglob("*.csv"))
+    assert len(files) == 1
+    assert files[0].read_text().splitlines() == ["first_name,last_name,keycode,email", *(f'"A ""x"", y",B ,k,{n}@example.org' for n in (1, 2))]

@@ -5,7 +5,7 @@ The file contents are made up for the test, including the undecodable one.
 
 import datetime as dt
 
-from examlens.plans import ingest
+from examlens.plans import ingest, publish
 from examlens.sources.tables import UPLOADS_SCHEMA
 from examlens.sources import uploads as upload_source
 from builders import header
@@ -64,3 +64,21 @@ def test_read_export_files_from_storage(spark, tmp_path):
     assert exports.count() == 2 and export_rows.count() == 3
     assert [r["path"].rsplit("/", 1)[-1] for r in unreadable.collect()] == ["c.csv"]
     assert {round(r["pct"], 1) for r in scores.question_scores(t).collect()} == {75.0}
+
+
+def test_odd_files_do_not_stop_the_others(spark, tmp_path):
+    head = header(["q1"], optional=())
+    row = [""] * len(head)
+    for column, value in {"Referentie": "12", "Voornaam": "A", "Achternaam": "B", "Cijfer": "Pass", "Nagekeken [q1]": "Ja", "Naam [q1]": "N",
+                          "Reactie [q1]": "long " * 250_000, "Totaalscore [q1]": "2", "Daadwerkelijke markering [q1]": "1"}.items():
+        row[head.index(column)] = value
+    good = csv_bytes(head, [row]) + b"\r\n\r\n" + csv_bytes(head, [row]).split(b"\r\n", 1)[1]
+    for name, content in {"a": good, "b": good, "c": b"", "d": b"\n"}.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    exports, rows, unreadable = upload_source.read_export_files(spark, str(tmp_path))
+    assert exports.count() == 1
+    assert sorted(r.row_no for r in rows.collect()) == [1, 2]
+    assert sorted((r.path[-5:], r.problem) for r in unreadable.collect()) == [("d.csv", "missing_column")]
+    lines, _ = publish.reports_from_files(spark, str(tmp_path), cutoff_pct=55)
+    text = [r.line for r in lines.orderBy("line_no").collect()]
+    assert "Gemaakte toetsen" in text and "A B" in text
