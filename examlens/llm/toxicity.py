@@ -2,9 +2,11 @@
 
 The features are rates per word: of words from a lexicon, of those near a second-person word, of
 capitals, of loud punctuation and of obfuscated spellings.  The lexicon is learned from labelled
-texts and from a list of common insults.  It holds words and beginnings of words, as inflected languages need, that occur in toxic
-texts far more often than chance allows.  Isotonic regression on texts that the trees have not
-seen turns their output into probabilities.
+texts and from a list of common insults.  It holds words and beginnings of words, as inflected
+languages need, that occur in toxic texts far more often than chance allows.  A beginning that
+harmless words have too may still betray a text in which several different words share it, so
+shared beginnings are entries of their own.  Isotonic regression on texts that the trees have
+not seen turns their output into probabilities.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +48,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _HIDDEN = re.compile(r"[^\W\d_][\d@$*!#%+]+[^\W\d_]")
 
 # What a word can be, as bits.
-LISTED, ADDRESSED, CAPITALS, LOUD, HIDDEN, SYMBOLS = 1, 2, 4, 8, 16, 32
+LISTED, ADDRESSED, CAPITALS, LOUD, HIDDEN, SYMBOLS, SHARING = 1, 2, 4, 8, 16, 32, 64
 
 
 def keys_of(word: str) -> list[str]:
@@ -54,12 +56,19 @@ def keys_of(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
 
 
+def keys_in(words: set[str]) -> set[str]:
+    """The lexicon keys of a text's lower-case words; a beginning that several of them share is marked with '**' too."""
+    found = Counter(chain.from_iterable(map(keys_of, words)))
+    return found.keys() | {f"{key}*" for key, n in found.items() if n > 1 and key[-1] == "*"}
+
+
 class WordKinds(dict):
     """The kinds of each word as it stands between spaces; emptied when it holds too many."""
 
     def __init__(self, lexicon: frozenset[str], most: int = 700_000):
         super().__init__()
         self.lexicon, self.most = lexicon | INSULTS, most
+        self.shared = frozenset(key[:-1] for key in lexicon if key.endswith("**"))
 
     def __missing__(self, word: str) -> int:
         lower = word.lower()
@@ -67,10 +76,18 @@ class WordKinds(dict):
         plain = letters if letters == lower else "".join(_LETTERS.findall(lower.translate(LOOKALIKES)))
         listed = any(not self.lexicon.isdisjoint(keys_of(w)) for w in {letters, plain} if w)
         kinds = (LISTED * listed | ADDRESSED * (letters in SECOND_PERSON) | CAPITALS * (len(letters) > 1 and word.isupper())
-                 | LOUD * ("!" in word or "?" in word) | HIDDEN * bool(_HIDDEN.search(lower)) | SYMBOLS * (len(word) - len(letters) > 2))
+                 | LOUD * ("!" in word or "?" in word) | HIDDEN * bool(_HIDDEN.search(lower)) | SYMBOLS * (len(word) - len(letters) > 2)
+                 | SHARING * (not self.shared.isdisjoint(keys_of(letters))))
         self[word] = kinds
         return kinds
 
+    def sharing(self, words: list[str]) -> int:
+        """How many of the words have a listed beginning that a different one of them has too."""
+        forms = Counter("".join(_LETTERS.findall(word.lower())) for word in words)
+        beginnings = {form: self.shared.intersection(keys_of(form)) for form in forms}
+        common = {key for key, n in Counter(chain.from_iterable(beginnings.values())).items() if n > 1}
+        return sum(n for form, n in forms.items() if not common.isdisjoint(beginnings[form]))
+
     def features(self, text: str) -> list[float]:
         if len(self) > self.most:
             self.clear()
@@ -84,7 +101,8 @@ class WordKinds(dict):
             gaps = np.minimum(np.abs(addressed[np.minimum(after, len(addressed) - 1)] - listed), np.abs(listed - addressed[np.maximum(after - 1, 0)]))
             near = int((gaps <= 5).sum())
         rates = [np.count_nonzero(kinds & kind) / n for kind in (ADDRESSED, CAPITALS, LOUD, HIDDEN, SYMBOLS)]
-        return [len(listed) / n, float(min(len(listed), 20)), near / n, *rates]
+        sharing = self.sharing([words[i] for i in np.flatnonzero(kinds & SHARING)])
+        return [len(listed) / n, float(min(len(listed), 20)), near / n, sharing / n, float(min(sharing, 20)), *rates]
 
 
 def learn_lexicon(texts: list[tuple[str, int]]) -> frozenset[str]:
@@ -101,15 +119,15 @@ def learn_lexicon(texts: list[tuple[str, int]]) -> frozenset[str]:
             continue
         seen.add(mark)
         totals[label] += 1
-        keys = {key for word in words for key in keys_of(word)}
+        keys = keys_in(words)
         found[label].update(keys if label else keys & found[1].keys())
     clean, toxic = totals
     if not clean or not toxic:
         return frozenset()
     # A key that is in n texts is in toxic ones only with a chance of share ** n; fewer than a tenth of a key may pass so.
-    share, keys_in = toxic / (clean + toxic), Counter((found[0] + found[1]).values())
+    share, by_texts = toxic / (clean + toxic), Counter((found[0] + found[1]).values())
     # Of the keys in n texts, those that no toxic text has were not counted.
-    least = next(n for n in count(3) if keys_in[n] / (1 - (1 - share) ** n) * share**n < 0.1)
+    least = next(n for n in count(3) if by_texts[n] / (1 - (1 - share) ** n) * share**n < 0.1)
     return frozenset(k for k, n in found[1].items()
                      if n >= least + 3 * found[0][k] and (n + 0.5) / (toxic + 1) >= 20 * (found[0][k] + 0.5) / (clean + 1))
 

@@ -97,6 +97,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in [*found, *alone]) and len(alone) == 3
 
 
+def test_inflected_insults():
+    """The insult is made up; harmless texts have single words that begin like it."""
+    random.seed(5)
+    texts = []
+    for i in range(400):
+        words = [f"{random.choice('abcdefgh')}{random.choice('klmnop')}{random.choice('aeiou')}rst" for _ in range(30)]
+        forms = random.sample(["grobnan", "grobnik", "grobnost", "grobnul", "grobnema"], 2)
+        texts.append((" ".join(words + (forms if i % 8 == 0 else forms[:1] * (i % 8 == 1) * 3)), int(i % 8 == 0)))
+    lexicon = toxicity.learn_lexicon(texts)
+    assert "grobn**" in lexicon and "grobn*" not in lexicon
+    kinds = toxicity.WordKinds(lexicon)
+    assert kinds.sharing(["Grobnan,", "grobnish", "other"]) == 2
+    assert kinds.sharing(["grobnan", "Grobnan!", ""]) == 0
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var x = "</p><article>";</script></head><body>
 <div class="top menu"><a href="/">Home</a></div><div id=cookie-notice>Cookies!</div><div class="{main}"><h1>Head &amp; tail</h1>
 <p>First   <b>bo</b>ld&nbsp;{n}<br>next<p>Open paragraph<!-- hidden --><form>Mail</form>
