@@ -3,7 +3,8 @@
 The word-level BPE file drops white space, so a text's ids are those of its words in a row.
 Every distinct word is encoded once per worker by the tokenizers library and looked up after.
 Ordinary words go straight to the library's model, as for them its normalising is lower case and
-its splitting is ``_PIECES``; a word that ends in a comma or full stop has the ids of both parts.
+its splitting is ``_PIECES``; their pieces are kept as words, so "Word", "word," and "word" share
+one encoding.
 """
 
 from __future__ import annotations
@@ -28,48 +29,39 @@ _ORDINARY = re.compile("[!-~¡-¬®-įĲ-ň\u014a-\u017e]+").fullmatch
 _SYMBOLS = str.maketrans({chr(byte): symbol for symbol, byte in byte_symbols().items()})
 
 
-class WordEncoder:
-    """Ids as little-endian unsigned 32-bit integers in a byte string."""
+class WordEncoder(dict):
+    """Ids of each word as little-endian unsigned 32-bit integers in a byte string; emptied when it holds too many."""
 
     def __init__(self, content: bytes, most: int = 1_000_000):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(content.decode())
         self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
-        self.marks = dict(zip(",.", self._encode([",", "."])))
-        self.most = most
+        self.tokenize, self.most = self.library.model.tokenize, most
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """Add new words to the known ones."""
-        others, known, tokenize = [], self.words, self.library.model.tokenize
-        for word in words:
-            if word[-1] in ",." and word[-2:-1].isalpha() and (stem := known.get(word[:-1])):
-                known[word] = stem + self.marks[word[-1]]
-            elif _ORDINARY(word):
-                lower = word.lower()
-                pieces = (lower,) if lower.isalpha() else _PIECES(lower)
-                known[word] = array("I", [
-                    token.id for piece in pieces
-                    for token in tokenize(piece if piece.isascii() else piece.encode().decode("latin-1").translate(_SYMBOLS))]).tobytes()
-            else:
-                others.append(word)
-        known.update(zip(others, self._encode(others)))
+    def __missing__(self, word: str) -> bytes:
+        if not _ORDINARY(word):
+            ids = self._encode(word)
+        elif (lower := word.lower()) != word:
+            ids = self[lower]
+        elif not word.isalpha() and len(pieces := _PIECES(word)) > 1:
+            ids = b"".join(map(self.__getitem__, pieces))
+        else:
+            symbols = word if word.isascii() else word.encode().decode("latin-1").translate(_SYMBOLS)
+            ids = array("I", [token.id for token in self.tokenize(symbols)]).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of one whole text; one with added tokens or rare separators goes to the library whole."""
         if _SEPARATORS(text) or any(token in text for token in self.added):
-            return self._encode([text])[0]
-        words, known = text.split(), self.words
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > self.most:
-                known.clear()
-            self._learn(set(words).difference(known))
-            return b"".join(map(known.__getitem__, words))
+            return self._encode(text)
+        if len(self) > self.most:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @functools.lru_cache(maxsize=2)
