@@ -40,7 +40,7 @@ def scale(counts: np.ndarray) -> np.ndarray:
 
 
 class RangeCoder:
-    def __init__(self, frequencies: np.ndarray, lanes: int = 4096):
+    def __init__(self, frequencies: np.ndarray, lanes: int = 8192):
         self.frequency = frequencies.astype(np.uint64)
         self.start = np.concatenate([[0], np.cumsum(self.frequency)[:-1]]).astype(np.uint64)
         self.id_of = np.repeat(np.arange(len(frequencies), dtype=np.uint32), frequencies.astype(np.int64))

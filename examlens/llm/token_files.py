@@ -21,7 +21,7 @@ from examlens.llm.word_tokens import word_encoder
 from examlens.llm.workers import read_vocabulary, ship_package
 from examlens.session import scratch_dir
 
-BLOCK_TOKENS = 1 << 20  # a block is closed when it has so many; a longer document is a block of its own
+BLOCK_TOKENS = 1 << 21  # a block is closed when it has so many; a longer document is a block of its own
 
 _PLACE = "shard int, start long, doc_ids array<long>, lengths array<long>"
 
