@@ -120,8 +120,14 @@ def test_full_report_orders_sections(exam):
     assert doc[doc.index("F102 L102") - 1] == ""
 
 
+def test_feedback_headings(exam):
+    lines = [r["line"] for r in reports.student_feedback(exam).where("student_id = '101'").orderBy("line_no").collect()]
+    assert lines[:5] == ["F101 L101", "---------", "", "Onderdeel | Vragen | Score in %", "--------- | -----: | ---------:"]
+    assert "Vraag | Jouw antwoord (sleutel) | Punten / maximum" in lines
+
+
 def test_report_per_export_selection(exam, spark):
     selection = spark.createDataFrame([(1, ["summary", "feedback"])], "export_id long, sections array<string>")
     doc = [r["line"] for r in reports.exam_report(exam, selection=selection).orderBy("line_no").collect()]
     assert doc[0] == "Form A" and "Gemaakte toetsen" in doc
-    assert "Student scores" not in doc and not any(line.startswith("Unit |") for line in doc)
+    assert "Student scores" not in doc and not any(line.startswith(("Unit |", "Onderdeel |")) for line in doc)
