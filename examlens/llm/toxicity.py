@@ -12,7 +12,7 @@ not seen turns their output into probabilities.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
 from typing import NamedTuple
@@ -26,11 +26,13 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlens.llm.prob_min_hash import Shingler
 from examlens.llm.workers import ship_package
 from examlens.session import checkpoint_dir
 
 LABELLED_SAMPLE = 12_000  # the model is fitted on at most about so many labelled texts
 BEGINNINGS = (4, 5, 6)  # lengths of the beginnings of words that the lexicon may hold
+BANDS, ROWS, ALIKE = 16, 4, 0.8  # how near copies are found, and from which similarity on a text is one
 
 SECOND_PERSON = frozenset(
     "you your yours yourself u ur du dich dir dein deine deiner euch euer ihr tu te toi ton tes vous votre vos "
@@ -105,21 +107,38 @@ class WordKinds(dict):
         return [len(listed) / n, float(min(len(listed), 20)), near / n, sharing / n, float(min(sharing, 20)), *rates]
 
 
+def without_near_copies(texts: list[str]) -> Iterator[str]:
+    """The texts that do not share about ``ALIKE`` or more of their five-word shingles with an earlier one that stays.
+
+    Shingles are dealt to registers by their hash, and each register keeps its smallest.  Texts that
+    agree in a whole band of registers are compared by the share of registers in which they agree.
+    """
+    shingler, buckets = Shingler(), defaultdict(list)
+    signatures, kept = np.zeros((len(texts), BANDS * ROWS), np.uint64), 0
+    for text in texts:
+        shingles, signature = shingler.shingles(text)[0][::-1], signatures[kept]
+        signature[:] = 0
+        signature[shingles % np.uint64(BANDS * ROWS)] = shingles  # they come in falling order, so the smallest stays
+        bands = [signature.tobytes(), *((n, band.tobytes()) for n, band in enumerate(signature.reshape(BANDS, ROWS)) if band.any())]
+        near = signatures[list({i for band in bands for i in buckets.get(band, ())})]
+        if ((near != signature).sum(axis=1) <= (1 - ALIKE) * ((near | signature) > 0).sum(axis=1)).any():
+            continue
+        for band in bands:
+            buckets[band].append(kept)
+        kept += 1
+        yield text
+
+
 def learn_lexicon(texts: list[tuple[str, int]]) -> frozenset[str]:
     """Keys that are at least 20 times as common in toxic texts, and more often there than by chance.
 
-    Near copies would make all their words look toxic, so of texts that agree in the smallest hash
-    of their words only one counts.
+    Near copies would make all their words look toxic, so of those with the same label only one counts.
     """
-    found, totals, seen = (Counter(), Counter()), [0, 0], set()
-    for text, label in sorted(texts, key=lambda x: -x[1]):  # toxic ones first: only their keys need counting
-        words = set(_LETTERS.findall(text.lower()))
-        mark = min((xxhash.xxh3_64_intdigest(w) for w in words), default=0)
-        if mark in seen:
-            continue
-        seen.add(mark)
+    found, totals = (Counter(), Counter()), [0, 0]
+    different = ((text, label) for label in (1, 0) for text in without_near_copies([t for t, x in texts if x == label]))
+    for text, label in different:  # toxic ones first: only their keys need counting
         totals[label] += 1
-        keys = keys_in(words)
+        keys = keys_in(set(_LETTERS.findall(text.lower())))
         found[label].update(keys if label else keys & found[1].keys())
     clean, toxic = totals
     if not clean or not toxic:

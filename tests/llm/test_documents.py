@@ -112,6 +112,18 @@ def test_inflected_insults():
     assert kinds.sharing(["grobnan", "Grobnan!", ""]) == 0
 
 
+def test_lexicon_counts_all_but_near_copies():
+    """The insults are made up; one is in different texts of the same common words, the other in near copies only."""
+    random.seed(6)
+    common, texts = [f"common{i}" for i in range(60)], []
+    for i in range(200):
+        words = random.sample(common, len(common))
+        texts.append((" ".join(words + ["grobnik"] * (i % 8 == 0)), int(i % 8 == 0)))
+    texts += [(" ".join([*common, "vurzel", *common[::-1], f"own{i}"]), 1) for i in range(25)]
+    lexicon = toxicity.learn_lexicon(texts)
+    assert "grobnik" in lexicon and "vurzel" not in lexicon
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var x = "</p><article>";</script></head><body>
 <div class="top menu"><a href="/">Home</a></div><div id=cookie-notice>Cookies!</div><div class="{main}"><h1>Head &amp; tail</h1>
 <p>First   <b>bo</b>ld&nbsp;{n}<br>next<p>Open paragraph<!-- hidden --><form>Mail</form>
