@@ -4,8 +4,8 @@ A template shows in which elements occur together.  Elements with the same occur
 that is with the same number of occurrences on every page of the host, form an equivalence
 class.  A class is valid if its elements are opened and closed equally often on every page, so
 that they nest.  Valid classes make up the host's template, and what lies between their tags are
-slots.  The main text fills the innermost slot that holds most of the text outside menus,
-adverts and the like.
+slots.  The main text fills the innermost slot that leaves out nothing but menus, adverts and the
+like, and text that is the same on every page.
 
 Vectors are as long as a host has pages, so only weighted sums of them are kept: each page has
 two fixed random weights, and equal sums stand for equal vectors.  Tasks add up their pages
@@ -22,7 +22,7 @@ from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlens.llm.url_filter import url_parts
@@ -110,26 +110,31 @@ def main_text(html: str, root: str) -> str:
 
 def _occurrences(pages: DataFrame) -> DataFrame:
     """Per host and element, sums over its pages: occurrence vectors, first places and text inside."""
-    names = ["pages", "times", "opened_a", "opened_b", "closed_a", "closed_b", "place", "inside"]
+    names = ["pages", "times", "opened_a", "opened_b", "closed_a", "closed_b", "place", "inside", "outside", "inner_a", "inner_b", "outer_a", "outer_b"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(lambda: [0] * len(names))
         for batch in batches:
             for page_id, host, html in zip(batch.column("page_id").to_pylist(), batch.column("host").to_pylist(), batch.column("html")):
                 page = tags(html.as_py())
-                closed, size, sizes, seen = spans(page), 0, [], set()
+                closed, size, sizes, mark, marks, seen = spans(page), 0, [], 0, [], set()
                 a, b = (zlib.crc32(f"{salt}{page_id}".encode()) >> 10 for salt in "ab")
                 for text in kept_texts(page, closed):
                     size += len(text.strip())
                     sizes.append(size)
+                    mark += zlib.crc32(text.strip().encode("utf-8", "replace"))
+                    marks.append(mark)
                 for at, tag in enumerate(page):
                     if tag.closes or tag.name and tag.name not in CONTAINERS:
                         continue
                     end = closed.get(at)
                     inside = size if not tag.name else sizes[end] - sizes[at] if end else 0
+                    # Short hashes of the text inside and outside, weighted by page: they tell whether it is the same on all pages.
+                    inner = marks[end] - marks[at] if end else 0
+                    outer, inner = (mark - inner) % 65521, inner % 65521
                     new, shut = tag.element not in seen, end is not None
                     seen.add(tag.element)
-                    for i, x in enumerate((new, 1, a, b, a * shut, b * shut, at * new, inside)):
+                    for i, x in enumerate((new, 1, a, b, a * shut, b * shut, at * new, inside, size - inside, a * inner, b * inner, a * outer, b * outer)):
                         sums[host, tag.element][i] += x
             if len(sums) > 100_000:
                 yield _rows(sums)
@@ -147,17 +152,27 @@ def _occurrences(pages: DataFrame) -> DataFrame:
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """One row per host: its template, as classes of elements in page order, and the main slot's element.
 
-    ``pages`` has page_id, host and html.  The element is empty where no valid class holds at least half of the text.
+    ``pages`` has page_id, host and html.  The slot is the last-opened element,
+    once on a page, outside of which no text is left but that of asides, or only text that all its
+    pages repeat while the text inside, at least half of the whole, differs.  Where there is none the
+    element is empty, which stands for the whole page.
     """
     found = _occurrences(pages)
     whole = F.max(F.when(F.col("element") == "", F.col("inside"))).over(Window.partitionBy("host"))
     valid = (F.col("opened_a") == F.col("closed_a")) & (F.col("opened_b") == F.col("closed_b")) & (F.col("element") != "")
     place = F.col("place") / F.col("pages")
+
+    def repeated(part: str) -> Column:
+        """Whether the hash of a part is the same on all pages, so that both weighted sums are it times the sum of weights."""
+        a, b, all_a, all_b = (F.col(c).cast("decimal(19,0)") for c in (f"{part}_a", f"{part}_b", "opened_a", "opened_b"))
+        return a * all_b == b * all_a
+
+    framed = repeated("outer") & ~repeated("inner") & (2 * F.col("inside") >= F.col("whole"))
+    slot = (F.col("times") == F.col("pages")) & (F.col("inside") > 0) & ((F.col("outside") == 0) | framed)
     classes = found.withColumn("whole", whole).groupBy("host", "opened_a", "opened_b").agg(
         F.min(F.when(valid, place)).alias("first"),
         F.array_sort(F.collect_list(F.when(valid & (F.col("pages") > 1), F.struct(place, "element")))).alias("elements"),
-        F.max(F.when(valid & (F.col("times") == F.col("pages")) & (2 * F.col("inside") >= F.col("whole")),
-                     F.struct(place.alias("place"), "element"))).alias("main"))
+        F.max(F.when(valid & slot, F.struct(place.alias("place"), "element"))).alias("main"))
     return classes.groupBy("host").agg(
         F.transform(F.array_sort(F.collect_list(F.when(F.size("elements") > 0, F.struct("first", "elements")))),
                     lambda c: c["elements"]["element"]).alias("template"),

@@ -142,6 +142,15 @@ def test_main_text(spark):
     assert host.first().main == "div story"
 
 
+def test_article_in_several_containers(spark):
+    """Headline and introduction stand beside the longest part; the site's name, which all pages repeat, is left out."""
+    html = ('<body><div class="top">Site name</div><article><h1>Title {0}</h1><div class="intro">Intro {0}</div>'
+            '<div class="content">{1}</div></article></body>')
+    rows = [(i, f"http://a.org/{i}", html.format(i, f"text{i} " * 30)) for i in range(5)]
+    found = page_templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i} Intro {i} " + " ".join([f"text{i}"] * 30) for i in range(5)}
+
+
 def test_url_verdicts(spark):
     listed = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/de/", "block")]
     urls = [None, "", "no scheme", "http://example.org", "HTTP://Www.EXAMPLE.org/es/x?q", "https://example.org/en/12", "https://notexample.org/es/",
