@@ -33,7 +33,8 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
-ASIDE = RAW | {"head", "nav", "aside", "footer", "form", "button", "select", "dialog", "svg", "menu"}
+ASIDE = RAW | {"head", "nav", "aside", "footer", "button", "select", "dialog", "svg", "menu"}
+WRAPPERS = {"html", "body", "main", "article"}  # never asides, whatever their classes say
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
@@ -80,24 +81,47 @@ def spans(page: list[Tag]) -> dict[int, int]:
     return closed
 
 
-def is_aside(tag: Tag) -> bool:
-    return not tag.closes and (tag.name in ASIDE or not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", tag.element)[1:]))
+def may_be_aside(tag: Tag) -> bool:
+    """Whether an element is a form or named like an aside; it may still be a wrapper of the page."""
+    return tag.name not in WRAPPERS and (tag.name == "form" or not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", tag.element)[1:]))
+
+
+def without_asides(page: list[Tag], closed: dict[int, int]) -> list[str]:
+    """The text before each tag, empty inside asides.
+
+    An element that is an aside only by its classes, id or role, or a form, stays if it holds most of
+    the page's text, not counting asides within it, and no article stands beside it: then it is a wrapper.
+    """
+    texts = [tag.before for tag in page]
+
+    def clear(start: int) -> None:
+        texts[start + 1:closed[start] + 1] = [""] * (closed[start] - start)
+
+    for start in closed:
+        if page[start].name in ASIDE:
+            clear(start)
+    if named := [start for start in closed if may_be_aside(page[start])]:
+        sizes = [len(text.strip()) for text in texts]
+        whole = sum(sizes)
+        articles = [(at, closed[at]) for at in closed if page[at].name in ("main", "article") and any(sizes[at + 1:closed[at] + 1])]
+        first_end, last_start = min((end for _, end in articles), default=len(page)), max((at for at, _ in articles), default=-1)
+        for start in sorted(named, reverse=True):  # inner ones first
+            inside = slice(start + 1, closed[start] + 1)
+            beside = first_end < start or last_start > closed[start]
+            if beside or 2 * sum(sizes[inside]) <= whole:
+                clear(start)
+                sizes[inside] = [0] * (closed[start] - start)
+    return texts
 
 
 def kept_texts(page: list[Tag], closed: dict[int, int], root: str = "") -> list[str]:
-    """The text before each tag, empty outside the ``root`` elements and inside asides."""
-    kept = [not root] * len(page)
-    if root:
-        for start, tag in enumerate(page):
-            if tag.element == root and not tag.closes:
-                end = closed.get(start, len(page) - 1)
-                kept[start + 1:end + 1] = [True] * (end - start)
-        if not any(kept):
-            return kept_texts(page, closed)
+    """The text before each tag, empty outside the ``root`` elements, if there are any, and inside asides."""
+    texts, kept = without_asides(page, closed), [False] * len(page)
     for start, tag in enumerate(page):
-        if start in closed and is_aside(tag):
-            kept[start + 1:closed[start] + 1] = [False] * (closed[start] - start)
-    return [tag.before if keep else "" for tag, keep in zip(page, kept)]
+        if root and tag.element == root and not tag.closes:
+            end = closed.get(start, len(page) - 1)
+            kept[start + 1:end + 1] = [True] * (end - start)
+    return [text if keep else "" for text, keep in zip(texts, kept)] if any(kept) else texts
 
 
 def main_text(html: str, root: str) -> str:

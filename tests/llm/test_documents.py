@@ -151,6 +151,15 @@ def test_article_in_several_containers(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Title {i} Intro {i} " + " ".join([f"text{i}"] * 30) for i in range(5)}
 
 
+def test_wrappers_named_like_asides():
+    story, comment = "<h1>Title</h1><p>" + "story " * 20 + "</p>", '<div class="comments">Nice!</div>'
+    for wrapper in ('<body class="single no-sidebar">{}</body>', '<article class="post comments-open">{}</article>', '<form id="page">{}</form>',
+                    '<div class="widget"><div class="share-layout">{}</div></div>', '<main role="menu">{}</main>'):
+        html = wrapper.format(f"<nav>{'Home ' * 90}</nav>{story}{comment}")
+        assert page_templates.main_text(html, "") == "Title " + " ".join(["story"] * 20), wrapper
+    assert page_templates.main_text(f'<div class="ad">{"Buy! " * 90}</div><article>Short</article>', "") == "Short"
+
+
 def test_url_verdicts(spark):
     listed = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/de/", "block")]
     urls = [None, "", "no scheme", "http://example.org", "HTTP://Www.EXAMPLE.org/es/x?q", "https://example.org/en/12", "https://notexample.org/es/",
