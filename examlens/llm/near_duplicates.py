@@ -36,12 +36,13 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_A_TIME):
                 part = batch.slice(at, TEXTS_AT_A_TIME)
-                sets = [shingler.shingles(text.as_py()) for text in part.column("text")]
+                # Links depend on sets alone, so a shingle weighs the same however often its text repeats it.
+                sets = [(e, np.ones(len(e), np.int64)) for e, _ in (shingler.shingles(text.as_py()) for text in part.column("text"))]
                 found = signatures(sets, BANDS * ROWS).reshape(len(sets), BANDS, ROWS)
                 bands = np.zeros((len(sets), BANDS), np.uint64)
                 for row in range(ROWS):
                     bands = mixed(bands ^ found[:, :, row])
-                keys = [(int(mixed(e * w.astype(np.uint64)).sum()), int(mixed(e ^ mixed(w.astype(np.uint64))).sum())) for e, w in sets]
+                keys = [(int(mixed(e).sum()), int(mixed(~e).sum())) for e, _ in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(e) for e, _ in sets], pa.int64()),
                      *(pa.array(np.array([k[i] for k in keys], np.uint64).view(np.int64)) for i in (0, 1)),

@@ -78,6 +78,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repetition_does_not_hide_near_duplicates(spark):
+    """Both texts have the same shingles; the second repeats some of them very often."""
+    cycle, rest = [f"c{i}" for i in range(10)], [f"w{i}" for i in range(190)]
+    texts = [" ".join(cycle * n + rest) for n in (2, 60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.group_id, r.group_size) for r in near_duplicates.near_duplicates(docs).collect()} == {(0, 0, 2), (1, 0, 2)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     random.seed(4)
     rows = []
