@@ -79,7 +79,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ``vectors`` has vec_id and weights (array of integers, null: takes no part; missing terms
     count as 0).  Returns query_id, rank (from 1), vec_id and score; equal scores go to the
     smaller vec_id, and a query's own id is no candidate.  With fewer candidates than ``k`` all
-    are returned.  Other columns are ignored; an empty table gives no rows.
+    are returned.  A query row that is repeated counts once as a query, but each of its copies is a
+    candidate for other queries.  Other columns are ignored; an empty table gives no rows.
 
     Every query block meets every candidate block once: query blocks are sent to all slots,
     each candidate block to one.
@@ -88,7 +89,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ship_package(spark)
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = vectors.where(F.col("weights").isNotNull())
-    queries = _blocks(rows.where(is_query).select("vec_id", "weights"), QUERIES_PER_BLOCK).select(
+    queries = _blocks(rows.where(is_query).select("vec_id", "weights").distinct(), QUERIES_PER_BLOCK).select(
         F.col("ids").alias("query_ids"), F.col("by_term").alias("query_weights"),
         F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
     candidates = _blocks(rows.select("vec_id", "weights"), CANDIDATES_PER_BLOCK).withColumn(

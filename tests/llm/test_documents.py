@@ -197,3 +197,6 @@ def test_top_k_equals_brute_force(spark):
         expected |= {(q, n): (i, -s) for n, (s, i) in enumerate(best, 1)}
     assert found == expected
     assert top_k.top_k(quantised.limit(3), F.lit(True), 12).count() == 6
+    query = quantised.where("vec_id = 10")
+    twice = top_k.top_k(quantised.unionByName(query), F.col("vec_id") == 10, 12).collect()
+    assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in twice} == {k: v for k, v in expected.items() if k[0] == 10}
