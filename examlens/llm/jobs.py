@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from examlens.llm import (
     byte_encoding,
+    divergence,
     exact_duplicates,
     near_duplicates,
     packing,
@@ -16,6 +17,7 @@ from examlens.llm import (
     top_k,
     toxicity,
     url_filter,
+    whitening,
 )
 from examlens.llm.workers import tokenizer_file
 
@@ -79,3 +81,18 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of each document's exact copies stays: the one with the largest doc_id."""
     return exact_duplicates.find_copies(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, in steps of 1/64.
+
+    Entries beyond 2**45 steps count as that many; embeddings hold none.
+    """
+    steps = F.transform(top_k.quantised("embedding"), lambda x: F.greatest(F.lit(-(1 << 45)), F.least(F.lit(1 << 45), x)) + 1_000_000)
+    found = whitening.whiten(_table(spark, data_dir, "embeddings").select("vec_id", steps.alias("values")), 32)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources of a language differ most in their words, and by which words."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
