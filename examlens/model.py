@@ -80,6 +80,20 @@ class ExamTables:
             out.__dict__[name] = getattr(out, name).checkpoint(eager=True)
         return out
 
+    def under_cutoffs(self, graded: DataFrame) -> "ExamTables":
+        """The students, forms and grades of exports that are graded with several cutoffs each.
+
+        ``graded`` (export_id, cutoff_pct, graded_id) names each export under each of its cutoffs;
+        ``graded_id`` takes the place of the export's id.  Only small tables are repeated, so the
+        result serves analyses of students and forms, not of answers.
+        """
+        names = graded.select("export_id", "graded_id")
+        out = ExamTables(self.exports, self.export_rows, graded.select(F.col("graded_id").alias("export_id"), "cutoff_pct"))
+        results = self.sittings.select("export_id", "result").distinct()
+        for name, table in {"students": self.students, "test_forms": self.test_forms, "sittings": results}.items():
+            out.__dict__[name] = table.join(names, "export_id").drop("export_id").withColumnRenamed("graded_id", "export_id")
+        return out
+
     # -- header ---------------------------------------------------------------
     @cached_property
     def layout(self) -> DataFrame:

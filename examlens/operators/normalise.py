@@ -11,6 +11,8 @@ layout.  From there:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,15 +64,15 @@ def short_rows(rows: DataFrame) -> DataFrame:
             .groupBy("export_id").agg(F.count(F.lit(1)).alias("n_short")))
 
 
-def sittings(rows: DataFrame) -> DataFrame:
+def sittings(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct sitting row of a valid export, sitting cells by name.
 
     Keeps ``cells`` and ``questions`` so that answers and question metadata
-    can be unpivoted from it.
+    can be unpivoted from it, and the columns of the layout named in ``keep``.
     """
     named = [cell(F.col("pos_" + alias)).alias(alias) for alias in SITTING_COLUMNS]
     return (rows.filter("valid")
-            .select("export_id", "row_no", "cells", "questions", *named)
+            .select("export_id", "row_no", "cells", "questions", *keep, *named)
             .withColumn("student_raw", F.trim("student_raw"))
             .withColumn("student_id", canonical_student("student_raw"))
             .withColumn("has_graded", F.exists("questions", lambda q: F.coalesce(is_graded(cell(q["p_graded"])), F.lit(False)))))
@@ -149,6 +151,14 @@ def answers(sits: DataFrame) -> DataFrame:
                     is_graded("graded_raw").alias("graded")))
 
 
+def earned_points() -> Column:
+    """Of a sitting row, each question's id with the points of its answer, 0 if ungraded or blank."""
+    return F.transform("questions", lambda q: F.struct(
+        q["question_id"].alias("question_id"),
+        F.when(is_graded(cell(q["p_graded"])), F.coalesce(parse_points(cell(q["p_points"])), F.lit(0.0)))
+        .otherwise(0.0).alias("earned")))
+
+
 def graded_answers(ans: DataFrame, qs: DataFrame) -> DataFrame:
     """Graded answers with their question's metadata; answers without metadata drop out."""
     meta = qs.select("export_id", "question_id", "question_pos", "name", "max_points", "max_points_raw",

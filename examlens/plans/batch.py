@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens.model import ExamTables
-from examlens.operators import choices, distributions, exams, grading, history, monitoring, reports, scores
+from examlens.operators import choices, distributions, exams, grading, history, monitoring, quality, reports, scores
 from examlens.plans import ingest, publish
 from examlens.session import scratch_dir
 from examlens.sources import tables
@@ -159,6 +159,23 @@ def key_vs_distractor(spark: SparkSession, data_dir: str) -> DataFrame:
     return choices.key_vs_distractor(_tables(spark, data_dir))
 
 
+# -- question quality -----------------------------------------------------------
+
+def item_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every question separates students, and what it adds to its exam's reliability."""
+    return quality.item_analysis(_tables(spark, data_dir))
+
+
+def void_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions whose distractor beat the key, with both, as grounds for voiding them."""
+    return quality.void_questions(_tables(spark, data_dir))
+
+
+def void_flawed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students of exams with void questions, regraded without those questions."""
+    return quality.regraded_students(_tables(spark, data_dir))
+
+
 # -- grading ------------------------------------------------------------------
 
 def primary_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +282,7 @@ def exam_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exam_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of each export's full report, numbered as in the document."""
-    return exam_report(spark, data_dir).withColumn("line_no", F.col("line_no").cast("int"))
+    return exam_report(spark, data_dir)
 
 
 def student_feedback_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,14 +375,17 @@ def upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = tables.read_uploads(spark, data_dir)
     registry, t, _ = ingest.upload_bundle(uploads, materialise=True)
     t = t.checkpointed()
-    names = F.create_map(*[F.lit(x) for pair in reports.FORM_SECTIONS.items() for x in pair])
     selection = uploads.join(registry.select("upload_id"), "upload_id").select(
-        F.col("upload_id").alias("export_id"),
-        F.filter(F.transform("sections", lambda s: F.try_element_at(names, s)), lambda s: s.isNotNull())
-        .alias("sections"))
+        F.col("upload_id").alias("export_id"), publish.form_sections().alias("sections"))
     return reports.exam_report(t, selection=selection).withColumnRenamed("export_id", "upload_id")
 
 
+def posted_form_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of every posted form, with its own cutoff and sections; also written as documents."""
+    lines, _ = publish.form_reports(tables.read_uploads(spark, data_dir), scratch_dir(spark, "form-reports"))
+    return lines
+
+
 def upload_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest uploads as a stream until caught up, then read the loaded state."""
     root = scratch_dir(spark, "upload-stream")

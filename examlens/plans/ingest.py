@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens.model import ExamTables
 from examlens.operators import exams, history
 from examlens.operators.exams import with_tables
+from examlens.operators.layout import header_problems
 from examlens.session import checkpoint_dir
 from examlens.sources import store, uploads as upload_source
 
@@ -90,6 +91,25 @@ def refresh_exams(t: ExamTables, root: str) -> DataFrame:
     return versions
 
 
+def typed_cutoff() -> Column:
+    """The cutoff typed into a form, if it reads as a number with a decimal point; else NULL."""
+    text = F.trim(F.col("cutoff_text"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
+def file_problems(t: ExamTables, texts: DataFrame, files: DataFrame) -> DataFrame:
+    """Why files can't be used: file_id, file_name, problem and, for header problems, the column.
+
+    ``texts`` are the decoded files and ``files`` (file_id, file_name) names them.  Problems are
+    'encoding', 'no_header', 'missing_column' and 'repeated_column'.
+    """
+    unread = texts.select("file_id", F.when(F.col("text").isNull(), "encoding")
+                          .when(F.trim(F.col("text"), F.lit("\r\n")) == "", "no_header").alias("problem"),
+                          F.lit(None).cast("string").alias("column")).where("problem IS NOT NULL")
+    headers = header_problems(t.layout).select(F.col("export_id").alias("file_id"), "problem", F.col("detail").alias("column"))
+    return unread.unionByName(headers).join(files, "file_id").select("file_id", "file_name", "problem", "column")
+
+
 def upload_bundle(uploads: DataFrame, materialise: bool = False) -> tuple[DataFrame, ExamTables, DataFrame]:
     """Fingerprint uploads and parse each distinct file as its own exam.
 
@@ -110,11 +130,7 @@ def upload_bundle(uploads: DataFrame, materialise: bool = False) -> tuple[DataFr
         checkpoint_dir(uploads.sparkSession)
         records = records.checkpoint(eager=True)
     exports, rows = upload_source.as_landed_tables(records, files)
-    cutoff = F.trim(F.col("cutoff_text"))
-    typed = reps.select(F.col("upload_id").alias("export_id"),
-                        F.when(cutoff.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-                               cutoff.try_cast("double"))
-                        .alias("cutoff_pct"),
+    typed = reps.select(F.col("upload_id").alias("export_id"), typed_cutoff().alias("cutoff_pct"),
                         F.col("uploaded_at").alias("set_at"), F.lit(None).cast("string").alias("set_by"))
     return registry, ExamTables(exports, rows, typed), texts
 

@@ -90,21 +90,19 @@ def as_landed_tables(records: DataFrame, files: DataFrame) -> tuple[DataFrame, D
 
 
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Read export CSV files from storage as (exports, export_rows, unreadable).
+    """Read export CSV files, or folders of them, from storage as (exports, export_rows, texts).
 
     An export's id is the MD5 of its file's bytes.  Equal bytes under several names are one export,
-    with the first path and the earliest time; they are parsed once.  ``unreadable`` lists files
-    that are not valid UTF-8 ('encoding') or have no header ('missing_column'); files of zero bytes are passed over by Spark's reader.
+    with the first path and the earliest time; they are parsed once.  ``texts`` (file_id, path, text)
+    has the decoded files, with a null text where the bytes are not UTF-8; files of zero bytes are
+    passed over by Spark's reader.
     """
-    found = (spark.read.format("binaryFile").load(paths)
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
              .select("path", F.col("modificationTime").alias("received_at"), "content", F.md5("content").alias("file_id")))
     files = found.groupBy("file_id").agg(F.min("path").alias("path"), F.min("received_at").alias("received_at"))
     texts = decoded(found.join(files.select("path"), "path", "left_semi"), "file_id")
     exports, rows = as_landed_tables(csv_records(texts), files)
-    problem = F.when(F.col("text").isNull(), "encoding").when(F.trim(F.col("text"), F.lit("\r\n")) == "", "missing_column")
-    unreadable = (texts.select("file_id", problem.alias("problem")).where("problem IS NOT NULL")
-                  .join(found.select("file_id", "path"), "file_id").select("path", "problem"))
-    return exports, rows, unreadable
+    return exports, rows, texts.join(files.select("file_id", "path"), "file_id")
 
 
 # Reference SQL (DuckDB) for the fingerprints, over the landed uploads table.

@@ -4,11 +4,13 @@ The file contents are made up for the test, including the undecodable one.
 """
 
 import datetime as dt
+import hashlib
 
+from examlens.operators import reports
 from examlens.plans import ingest, publish
 from examlens.sources.tables import UPLOADS_SCHEMA
 from examlens.sources import uploads as upload_source
-from builders import header
+from builders import header, tables
 
 
 def csv_bytes(head, rows, bom=False, newline="\r\n"):
@@ -57,12 +59,12 @@ def test_read_export_files_from_storage(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(csv_bytes(head, rows, bom=True))
     (tmp_path / "b.csv").write_bytes(csv_bytes(head, rows[:1], newline="\n"))
     (tmp_path / "c.csv").write_bytes(b"\xff\xfe not text")
-    exports, export_rows, unreadable = upload_source.read_export_files(spark, str(tmp_path))
+    exports, export_rows, texts = upload_source.read_export_files(spark, str(tmp_path))
     from examlens.model import ExamTables
     from examlens.operators import scores
     t = ExamTables(exports, export_rows)
     assert exports.count() == 2 and export_rows.count() == 3
-    assert [r["path"].rsplit("/", 1)[-1] for r in unreadable.collect()] == ["c.csv"]
+    assert [r["path"].rsplit("/", 1)[-1] for r in texts.where("text IS NULL").collect()] == ["c.csv"]
     assert {round(r["pct"], 1) for r in scores.question_scores(t).collect()} == {75.0}
 
 
@@ -73,12 +75,55 @@ def test_odd_files_do_not_stop_the_others(spark, tmp_path):
                           "Reactie [q1]": "long " * 250_000, "Totaalscore [q1]": "2", "Daadwerkelijke markering [q1]": "1"}.items():
         row[head.index(column)] = value
     good = csv_bytes(head, [row]) + b"\r\n\r\n" + csv_bytes(head, [row]).split(b"\r\n", 1)[1]
-    for name, content in {"a": good, "b": good, "c": b"", "d": b"\n"}.items():
+    unnamed = csv_bytes([c for c in head if c != "Cijfer"], [row[1:]])
+    (tmp_path / "deeper").mkdir()
+    for name, content in {"a": good, "deeper/b": good, "c": b"", "d": b"\n", "e": b"\xff\xfe", "f": unnamed}.items():
         (tmp_path / f"{name}.csv").write_bytes(content)
-    exports, rows, unreadable = upload_source.read_export_files(spark, str(tmp_path))
-    assert exports.count() == 1
-    assert sorted(r.row_no for r in rows.collect()) == [1, 2]
-    assert sorted((r.path[-5:], r.problem) for r in unreadable.collect()) == [("d.csv", "missing_column")]
-    lines, _ = publish.reports_from_files(spark, str(tmp_path), cutoff_pct=55)
-    text = [r.line for r in lines.orderBy("line_no").collect()]
-    assert "Gemaakte toetsen" in text and "A B" in text
+    exports, rows, _ = upload_source.read_export_files(spark, str(tmp_path))
+    assert rows.select("export_id").distinct().count() == 2
+    out = str(tmp_path / "out")
+    lines, _ = publish.reports_from_files(spark, str(tmp_path), cutoff_pct=55, out=out)
+    found = lines.orderBy("line_no").collect()
+    assert {r.fingerprint for r in found} == {hashlib.md5(good).hexdigest()}
+    text = [r.line for r in found]
+    assert "Gemaakte toetsen" in text and "A B" in text and "Cesuur 55.0%" in text
+    assert spark.read.text(f"{out}/documents").count() == len(text)
+    problems = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted((r.file_name[-5:], r.problem, r.column) for r in problems) == [
+        ("d.csv", "no_header", None), ("e.csv", "encoding", None), ("f.csv", "missing_column", "Cijfer")]
+
+
+def test_every_form_gets_its_own_report(spark):
+    head = header(["q1", "q2"])
+    rows = []
+    for i, total in enumerate(["1,5", "3", "2"]):
+        row = [""] * len(head)
+        for column, value in {"Referentie": str(i), "Voornaam": f"F{i}", "Achternaam": "L", "Cijfer": "Pass", "Totaalscore": "4",
+                              "Toetsformulier": "Form", "Toets": "Test", "Daadwerkelijke markering": total}.items():
+            row[head.index(column)] = value
+        for q in ("q1", "q2"):
+            for column, value in {"Naam": q, "Totaalscore": "2", "Daadwerkelijke markering": "1", "Nagekeken": "Ja", "Unit": "U", "LO": "G",
+                                  "Itemtype": "Meerkeuzevraag", "Sleutel": "A", "Reactie": "A"}.items():
+                row[head.index(f"{column} [{q}]")] = value
+        rows.append(row)
+    content = csv_bytes(head, rows)
+    everything = list(reports.FORM_SECTIONS)
+    forms = [("50", everything), ("70 ", everything[::-1] + ["plot", "units"]), ("55,5", ["student-detail"]), (None, ["student-detail", "units"]),
+             ("120", ["student-score", "learning-goals"]), ("5e1", ["test-title"]), ("50", []), ("50", ["plot"])]
+    when = dt.datetime(2025, 1, 1)
+    uploads = spark.createDataFrame([(i, "x.csv", when, content, cutoff, ticked, None) for i, (cutoff, ticked) in enumerate(forms)]
+                                    + [(99, "bad.csv", when, b"\xff\xfe", "50", everything, None)], UPLOADS_SCHEMA)
+    lines, problems = publish.form_reports(uploads)
+    found = {}
+    for r in lines.orderBy("upload_id", "line_no").collect():
+        found.setdefault(r.upload_id, []).append(r.line)
+    assert [(r.file_id, r.problem) for r in problems.collect()] == [(99, "encoding")]
+
+    exam = [(1, "x.csv", head, list(enumerate(rows, start=1)))]
+    for cutoff, ids in {50.0: (0, 5), 70.0: (1,), None: (2, 3, 4)}.items():
+        t = tables(spark, exam, [(1, cutoff)])
+        for i in ids:
+            sections = [reports.FORM_SECTIONS[s] for s in forms[i][1] if s in reports.FORM_SECTIONS]
+            expected = reports.exam_report(t, sections).orderBy("line_no").collect()
+            assert found[i] == [r.line for r in expected], forms[i]
+    assert set(found) == {0, 1, 2, 3, 4, 5}

@@ -120,14 +120,61 @@ def test_full_report_orders_sections(exam):
     assert doc[doc.index("F102 L102") - 1] == ""
 
 
-def test_feedback_headings(exam):
-    lines = [r["line"] for r in reports.student_feedback(exam).where("student_id = '101'").orderBy("line_no").collect()]
-    assert lines[:5] == ["F101 L101", "---------", "", "Onderdeel | Vragen | Score in %", "--------- | -----: | ---------:"]
-    assert "Vraag | Jouw antwoord (sleutel) | Punten / maximum" in lines
+FEEDBACK_102 = """\
+F102 L102
+---------
+
+Unit | Aantal | Percentage
+------------------------------- | ------:| ----------:
+U1 | 2 | 37.5
+
+Leerdoel | Aantal | Percentage
+--------------------------------------------------------- | ------:| ----------:
+L2 | 1 | 66.7
+L1/x | 1 | 0.0
+
+Vraag | Gegeven antwoord (Goede antwoord) | Behaalde score / Max score
+--------------------- | ----------------------------------------------------- | --------------------------:
+Q one | B (A) | 0 / 1
+Q two | A (A/ C) | 1.5 / 3
+Q three | text () | 4 / 6
+"""
+
+REPORT_START = """\
+Form A
+======
+
+------------------ ----
+Toets Test
+Max score 10
+Cesuur 55.0%
+Voldoende 5.5 punten
+Gokkans 10.0%
+Slagingspercentage 66.7%
+------------------ ----
+
+Omrekeningstabel
+"""
+
+
+def test_feedback_text(exam):
+    lines = [r["line"] for r in reports.student_feedback(exam).where("student_id = '102'").orderBy("line_no").collect()]
+    assert lines == FEEDBACK_102.split("\n")
+
+
+def test_report_text_around_feedback(exam):
+    rows = reports.exam_report(exam).orderBy("line_no").collect()
+    assert [r["line_no"] for r in rows] == list(range(1, len(rows) + 1))
+    text = "\n".join(r["line"] for r in rows)
+    assert text.startswith(REPORT_START)
+    feedback = text[text.index("Gemaakte toetsen"):]
+    assert feedback.startswith("Gemaakte toetsen\n================\n\nF101 L101\n---------\n\nUnit | Aantal")
+    assert "\n\n" + FEEDBACK_102 + "\nF103 L103\n" in feedback
+    assert text.endswith("Q two | B/ C (A/ C) | 1 / 3\n")
 
 
 def test_report_per_export_selection(exam, spark):
     selection = spark.createDataFrame([(1, ["summary", "feedback"])], "export_id long, sections array<string>")
     doc = [r["line"] for r in reports.exam_report(exam, selection=selection).orderBy("line_no").collect()]
     assert doc[0] == "Form A" and "Gemaakte toetsen" in doc
-    assert "Student scores" not in doc and not any(line.startswith(("Unit |", "Onderdeel |")) for line in doc)
+    assert "Student scores" not in doc and not any(line.startswith("Unit |") for line in doc)
