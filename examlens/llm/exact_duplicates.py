@@ -23,6 +23,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Each state partition would otherwise reserve several MB, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # All stores of an executor share these MB; each would otherwise have buffers and a cache of its own.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
 }
 
 
@@ -78,7 +81,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
     Returns doc_id, keep_id (the largest doc_id with the same text), group_size, kept and
     text_sha256, one row for each row of ``docs``.  A null text equals an empty one.  Rows that
     repeat a doc_id along with its text count as copies of each other and share its verdict.
-    Other columns are ignored; an empty table gives no rows.
+    A document without an id stays only where none of its copies has one, and then with all such
+    copies.  Other columns are ignored; an empty table gives no rows.
 
     Equal digests are confirmed on the full texts: grouping by the text combines the copies in
     each task first, so a text that a third of the documents share moves as one row per task.
@@ -94,12 +98,12 @@ def find_copies(docs: DataFrame) -> DataFrame:
     if not different.isEmpty():
         raise ValueError("different texts share a SHA-256 digest")
     return seen.join(state, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; of rows that repeat a doc_id and its text, one."""
+    """The documents that stay, with all their columns; of rows that repeat a doc_id, or have none, and a text, one."""
     kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_digest")).distinct()
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    joined = docs.join(kept, (docs["doc_id"] == F.col("_keep_id")) & (digest == F.col("_digest")))
+    joined = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_keep_id")) & (digest == F.col("_digest")))
     return joined.dropDuplicates(["_keep_id", "_digest"]).drop("_keep_id", "_digest")

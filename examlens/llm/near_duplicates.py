@@ -152,6 +152,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, least: float = 0.8) -> Data
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
-    """The documents with the smallest doc_id of their group, with all their columns."""
-    kept = near_duplicates(docs, words, least).where("doc_id = group_id").select(F.col("doc_id").alias("_keep_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("_keep_id"), "left_semi")
+    """The documents with the smallest doc_id of their group, with all their columns.
+
+    Documents without an id stay, as groups are named by ids.
+    """
+    others = near_duplicates(docs, words, least).where("doc_id <> group_id").select(F.col("doc_id").alias("_other_id")).distinct()
+    return docs.join(others, docs["doc_id"] == F.col("_other_id"), "left_anti")

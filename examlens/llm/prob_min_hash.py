@@ -12,6 +12,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from examlens.llm.known_words import KnownWords
+
 _STEP, _MIX_A, _MIX_B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -22,6 +24,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class WordHashes(KnownWords):
+    """A 64-bit hash of each word."""
+
+    def __missing__(self, word: str) -> int:
+        return self.keep(word, xxhash.xxh3_64_intdigest(word))
+
+
 class Shingler:
     """Weighted shingles of a text: hashes of each ``size`` words in a row, and how often they occur.
 
@@ -29,19 +38,13 @@ class Shingler:
     a text without words has none.
     """
 
-    def __init__(self, size: int = 5, most_words: int = 500_000):
-        self.size, self.most, self.hashes = size, most_words, {}
+    def __init__(self, size: int = 5, most_bytes: int = 80_000_000):
+        self.size, self.hashes = size, WordHashes(most_bytes)
 
     def shingles(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        words, known = text.lower().split(), self.hashes
-        if len(known) > self.most:
-            known.clear()
-        try:
-            hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        except KeyError:
-            for word in set(words).difference(known):
-                known[word] = xxhash.xxh3_64_intdigest(word)
-            hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        self.hashes.make_room()
+        words = text.lower().split()
+        hashes = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
         size = min(self.size, len(words))
         joined = np.zeros(max(0, len(words) - size + 1) if size else 0, np.uint64)
         for at in range(size):

@@ -26,6 +26,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlens.llm.known_words import KnownWords
 from examlens.llm.prob_min_hash import Shingler
 from examlens.llm.workers import ship_package
 from examlens.session import checkpoint_dir
@@ -64,12 +65,12 @@ def keys_in(words: set[str]) -> set[str]:
     return found.keys() | {f"{key}*" for key, n in found.items() if n > 1 and key[-1] == "*"}
 
 
-class WordKinds(dict):
-    """The kinds of each word as it stands between spaces; emptied when it holds too many."""
+class WordKinds(KnownWords):
+    """The kinds of each word as it stands between spaces."""
 
-    def __init__(self, lexicon: frozenset[str], most: int = 700_000):
-        super().__init__()
-        self.lexicon, self.most = lexicon | INSULTS, most
+    def __init__(self, lexicon: frozenset[str], most_bytes: int = 80_000_000):
+        super().__init__(most_bytes)
+        self.lexicon = lexicon | INSULTS
         self.shared = frozenset(key[:-1] for key in lexicon if key.endswith("**"))
 
     def __missing__(self, word: str) -> int:
@@ -80,8 +81,7 @@ class WordKinds(dict):
         kinds = (LISTED * listed | ADDRESSED * (letters in SECOND_PERSON) | CAPITALS * (len(letters) > 1 and word.isupper())
                  | LOUD * ("!" in word or "?" in word) | HIDDEN * bool(_HIDDEN.search(lower)) | SYMBOLS * (len(word) - len(letters) > 2)
                  | SHARING * (not self.shared.isdisjoint(keys_of(letters))))
-        self[word] = kinds
-        return kinds
+        return self.keep(word, kinds)
 
     def sharing(self, words: list[str]) -> int:
         """How many of the words have a listed beginning that a different one of them has too."""
@@ -91,8 +91,7 @@ class WordKinds(dict):
         return sum(n for form, n in forms.items() if not common.isdisjoint(beginnings[form]))
 
     def features(self, text: str) -> list[float]:
-        if len(self) > self.most:
-            self.clear()
+        self.make_room()
         words = text.split()
         kinds = np.fromiter(map(self.__getitem__, words), np.uint8, len(words))
         n, listed = max(1, len(kinds)), np.flatnonzero(kinds & LISTED)
@@ -178,11 +177,12 @@ def fit(labelled: DataFrame, sample: int = LABELLED_SAMPLE) -> Model:
     halves = [[], []]
     for row in sorted(rows, key=lambda r: (xxhash.xxh3_64_intdigest(str(r.doc_id)), r.doc_id)):
         halves[sum(map(len, halves)) % 2].append((row.text, row.toxic))
+    del rows
     if any({label for _, label in half} != {0, 1} for half in halves):
         return Model(frozenset(), None, None, base)
     frames = []
     for half, other in (halves, halves[::-1]):
-        kinds = WordKinds(learn_lexicon(other))
+        kinds = WordKinds(learn_lexicon(other), most_bytes=20_000_000)  # the driver has other things to hold
         data = [(float(label), [float(x) for x in kinds.features(text)]) for text, label in half]
         frame = spark.createDataFrame(data, "label double, rates array<double>").coalesce(2)
         frames.append(frame.select("label", array_to_vector("rates").alias("features")).cache())

@@ -19,6 +19,7 @@ import regex
 from tokenizers import Tokenizer
 
 from examlens.llm.byte_pairs import byte_symbols
+from examlens.llm.known_words import KnownWords
 from examlens.llm.workers import Vocabulary
 
 # Python splits words at these separators, the tokenizer does not.
@@ -29,15 +30,15 @@ _ORDINARY = re.compile("[!-~¡-¬®-įĲ-ň\u014a-\u017e]+").fullmatch
 _SYMBOLS = str.maketrans({chr(byte): symbol for symbol, byte in byte_symbols().items()})
 
 
-class WordEncoder(dict):
-    """Ids of each word as little-endian unsigned 32-bit integers in a byte string; emptied when it holds too many."""
+class WordEncoder(KnownWords):
+    """Ids of each word as little-endian unsigned 32-bit integers in a byte string."""
 
-    def __init__(self, content: bytes, most: int = 1_000_000):
-        super().__init__()
+    def __init__(self, content: bytes, most_bytes: int = 120_000_000):
+        super().__init__(most_bytes)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(content.decode())
         self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.tokenize, self.most = self.library.model.tokenize, most
+        self.tokenize = self.library.model.tokenize
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -52,15 +53,13 @@ class WordEncoder(dict):
         else:
             symbols = word if word.isascii() else word.encode().decode("latin-1").translate(_SYMBOLS)
             ids = array("I", [token.id for token in self.tokenize(symbols)]).tobytes()
-        self[word] = ids
-        return ids
+        return self.keep(word, ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of one whole text; one with added tokens or rare separators goes to the library whole."""
         if _SEPARATORS(text) or any(token in text for token in self.added):
             return self._encode(text)
-        if len(self) > self.most:
-            self.clear()
+        self.make_room()
         return b"".join(map(self.__getitem__, text.split()))
 
 
