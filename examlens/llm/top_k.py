@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, scoring every candidate for every query.
 
-Candidates are kept by term: for each dimension, the weights of a block's candidates.  A block
-of queries walks through the terms and adds its weights times the postings to dense arrays of
-scores, one per query.  The best of each block pair are selected by partitioning and merged.
+Candidates are kept in blocks by term: for each dimension, the postings of the candidates whose
+weight is not 0.  A query walks through its own non-zero terms and scatters their weighted
+postings into a dense array of scores.  The best of each block are selected by partitioning, and
+merged over all blocks.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from examlens.llm.workers import ship_package
 
 QUERIES_PER_BLOCK, CANDIDATES_PER_BLOCK = 512, 8192
-TERMS_AT_A_TIME = 16  # terms are added in groups, as a product of small matrices
-LARGEST_SCORE = 1 << 49
 
 
 def quantised(vector: str | Column, scale: int = 64) -> Column:
@@ -47,30 +46,29 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
     return vectors.mapInArrow(run, "ids binary, by_term binary")
 
 
-def _scores(queries: np.ndarray, postings: np.ndarray) -> np.ndarray:
-    """Inner products of all queries and candidates, both given by term; exact integers."""
-    terms = min(len(queries), len(postings))
-    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(postings).max(initial=0)) * terms
-    if largest > LARGEST_SCORE:
-        raise ValueError(f"scores may pass {LARGEST_SCORE}")
-    used = np.flatnonzero(queries[:terms].any(axis=1))
-    scores = np.zeros((queries.shape[1], postings.shape[1]))
-    for at in range(0, len(used), TERMS_AT_A_TIME):
-        group = used[at:at + TERMS_AT_A_TIME]
-        scores += queries[group].T.astype(float) @ postings[group].astype(float)
-    return scores.astype(np.int64)
-
-
-def _best(scores: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's ``k`` best scores, ties to the first column, without ``own``."""
-    n = scores.shape[1]
-    order = scores * n + np.arange(n - 1, -1, -1)
-    order[own] = np.iinfo(np.int64).min
-    columns = np.argpartition(order, n - k, axis=1)[:, n - k:] if k < n else np.broadcast_to(np.arange(n), scores.shape)
-    rows = np.repeat(np.arange(len(scores)), columns.shape[1])
-    columns = columns.ravel()
-    kept = ~own[rows, columns]
-    return rows[kept], columns[kept]
+def _postings(by_term: np.ndarray) -> list[tuple[np.ndarray | slice, np.ndarray]]:
+    """For each term, where the candidates are that have it, and their weights."""
+    every = slice(None)
+    found = ((np.flatnonzero(weights), weights) for weights in by_term)
+    return [(every, weights) if len(places) == len(weights) else (places, weights[places]) for places, weights in found]
+
+
+def _scores(query: np.ndarray, postings: list[tuple[np.ndarray | slice, np.ndarray]], n: int, kind: type) -> np.ndarray:
+    """Inner products of one query with ``n`` candidates: each of its terms adds its weighted postings."""
+    scores = np.zeros(n, kind)
+    for term in np.flatnonzero(query[:len(postings)]):
+        places, weights = postings[term]
+        scores[places] += query[term] * weights
+    return scores if kind is np.int64 else np.clip(scores, -(1 << 63), (1 << 63) - 1).astype(np.int64)
+
+
+def _best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` highest scores, ties to the first places."""
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    least = np.partition(scores, len(scores) - k)[len(scores) - k]
+    above = np.flatnonzero(scores > least)
+    return np.concatenate([above, np.flatnonzero(scores == least)[:k - len(above)]])
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -80,7 +78,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     count as 0).  Returns query_id, rank (from 1), vec_id and score; equal scores go to the
     smaller vec_id, and a query's own id is no candidate.  With fewer candidates than ``k`` all
     are returned.  A query row that is repeated counts once as a query, but each of its copies is a
-    candidate for other queries.  Other columns are ignored; an empty table gives no rows.
+    candidate for other queries.  Rows without an id take no part.  Scores are exact; one that does
+    not fit 64 bits counts as the nearest number that does.  Other columns are ignored; an empty
+    table gives no rows.
 
     Every query block meets every candidate block once: query blocks are sent to all slots,
     each candidate block to one.
@@ -88,7 +88,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     spark = vectors.sparkSession
     ship_package(spark)
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = vectors.where(F.col("weights").isNotNull())
+    rows = vectors.where(F.col("weights").isNotNull() & F.col("vec_id").isNotNull())
     queries = _blocks(rows.where(is_query).select("vec_id", "weights").distinct(), QUERIES_PER_BLOCK).select(
         F.col("ids").alias("query_ids"), F.col("by_term").alias("query_weights"),
         F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
@@ -98,12 +98,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                query_ids, query_weights, ids, postings = (
+                query_ids, query_weights, ids, by_term = (
                     np.frombuffer(batch.column(c)[row].as_buffer(), "<i8") for c in ("query_ids", "query_weights", "ids", "by_term"))
-                scores = _scores(query_weights.reshape(-1, len(query_ids)), postings.reshape(-1, len(ids)))
-                at, chosen = _best(scores, query_ids[:, None] == ids, k)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[at]), pa.array(ids[chosen]), pa.array(scores[at, chosen])],
-                                                 ["query_id", "vec_id", "score"])
+                by_query, by_term = query_weights.reshape(-1, len(query_ids)).T, by_term.reshape(-1, len(ids))
+                # Python's integers take over where a sum might need more than 64 bits.
+                terms = min(by_query.shape[1], len(by_term))
+                largest = max(map(abs, (int(by_query.min(initial=0)), int(by_query.max(initial=0))))) * max(
+                    map(abs, (int(by_term.min(initial=0)), int(by_term.max(initial=0))))) * terms
+                kind = np.int64 if largest < 1 << 63 else object
+                postings = _postings(by_term.astype(kind, copy=False))
+                found = []
+                for query_id, query in zip(query_ids, by_query.astype(kind, copy=False)):
+                    scores = _scores(query, postings, len(ids), kind)
+                    others = np.flatnonzero(ids != query_id)
+                    chosen = others[_best(scores[others], k)]
+                    found.append((np.full(len(chosen), query_id), ids[chosen], scores[chosen]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
     best = candidates.join(queries, "slot").drop("slot").mapInArrow(run, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -200,3 +200,18 @@ def test_top_k_equals_brute_force(spark):
     query = quantised.where("vec_id = 10")
     twice = top_k.top_k(quantised.unionByName(query), F.col("vec_id") == 10, 12).collect()
     assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in twice} == {k: v for k, v in expected.items() if k[0] == 10}
+
+
+def test_top_k_of_large_and_sparse_weights(spark):
+    random.seed(11)
+    rows = [(i, [random.choice([0, 0, 0, random.randrange(-10**8, 10**8)]) for _ in range(20)]) for i in range(80)]
+    frame = spark.createDataFrame(rows + [(None, [1] * 20), (None, None)], "vec_id long, weights array<long>")
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k.top_k(frame, F.col("vec_id") % 8 == 0, 5).collect()}
+    expected = {}
+    for q, query in rows[::8]:
+        best = sorted((-sum(a * b for a, b in zip(query, w)), i) for i, w in rows if i != q)[:5]
+        expected |= {(q, n): (i, -s) for n, (s, i) in enumerate(best, 1)}
+    assert found == expected
+    huge = spark.createDataFrame([(1, [1 << 62, 5]), (2, [1 << 62, 0]), (3, [-(1 << 62), 1]), (4, [1, 1])], "vec_id long, weights array<long>")
+    assert [(r.vec_id, r.score) for r in top_k.top_k(huge, F.col("vec_id") == 1, 5).orderBy("rank").collect()] == [
+        (2, (1 << 63) - 1), (4, (1 << 62) + 5), (3, -(1 << 63))]
