@@ -361,9 +361,8 @@ def upload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of every data record of each distinct, readable and valid upload."""
-    _, t, _ = ingest.upload_bundle(tables.read_uploads(spark, data_dir))
-    return exams.export_cells(t).withColumnRenamed("export_id", "upload_id")
+    """Cells of every data record of each distinct, readable and valid upload; writes a quarantine for the others."""
+    return ingest.parse_uploads(tables.read_uploads(spark, data_dir), scratch_dir(spark, "parsed-uploads"))
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

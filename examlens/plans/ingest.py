@@ -162,12 +162,24 @@ def upload_status(registry: DataFrame, t: ExamTables, texts: DataFrame) -> DataF
         F.when(valid, F.coalesce("n_questions", zero)).alias("n_questions"))
 
 
+def quarantine_uploads(uploads: DataFrame, t: ExamTables, texts: DataFrame, root: str) -> None:
+    """Write why uploads can't be used, naming file, problem and column, to ``root``/quarantine."""
+    problems = file_problems(t, texts, uploads.select(F.col("upload_id").alias("file_id"), "file_name"))
+    store.write_partitions(problems.withColumnRenamed("file_id", "upload_id"), os.path.join(root, "quarantine"), "upload_id")
+
+
+def parse_uploads(uploads: DataFrame, root: str) -> DataFrame:
+    """Cells of every data record of each distinct, readable and valid upload; the others are quarantined."""
+    _, t, texts = upload_bundle(uploads)
+    quarantine_uploads(uploads, t, texts, root)
+    return exams.export_cells(t).withColumnRenamed("export_id", "upload_id")
+
+
 def ingest_uploads(uploads: DataFrame, root: str) -> DataFrame:
     """Load posted export files: one exam per distinct file, stored keyed by its upload id."""
     registry, t, texts = upload_bundle(uploads, materialise=True)
     status = upload_status(registry, t, texts)
-    quarantine = status.filter(~F.col("valid")).select("upload_id", "fingerprint", "problem")
-    store.write_partitions(quarantine, os.path.join(root, "quarantine"), "upload_id")
+    quarantine_uploads(uploads, t, texts, root)
     keyed = {name: df.withColumnRenamed("export_id", "upload_id") for name, df in normalised_tables(t).items()}
     store.save_tables(keyed, root, status.filter("valid").select("upload_id"), key="upload_id")
     return status

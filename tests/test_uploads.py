@@ -43,6 +43,18 @@ def test_parse_quotes_bom_and_fingerprints(spark):
     assert answer["response"] == 'line one\nsaid "hi", then' and answer["student_id"] == "7"
 
 
+def test_unusable_uploads_are_quarantined(spark, tmp_path):
+    head = header(["q1"], optional=())
+    when = dt.datetime(2025, 1, 1)
+    files = {1: csv_bytes(head, [["x"] * len(head)]), 2: b"\xff\xfe", 3: csv_bytes(head[1:], [["x"] * (len(head) - 1)]),
+             4: csv_bytes([*head, "Cijfer"], [["x"] * (len(head) + 1)])}
+    uploads = spark.createDataFrame([(i, f"{i}.csv", when, content, None, [], None) for i, content in files.items()], UPLOADS_SCHEMA)
+    assert {r.upload_id for r in ingest.parse_uploads(uploads, str(tmp_path)).collect()} == {1}
+    problems = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert sorted((r.upload_id, r.file_name, r.problem, r.column) for r in problems) == [
+        (2, "2.csv", "encoding", None), (3, "3.csv", "missing_column", head[0]), (4, "4.csv", "repeated_column", "Cijfer")]
+
+
 def test_read_export_files_from_storage(spark, tmp_path):
     head = header(["q1", "q2"], optional=("Unit",))
     rows = []
