@@ -395,10 +395,10 @@ def upload_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Question difficulty maintained from a stream of export rows, read once caught up."""
+    """Question difficulty maintained from streams of headers and rows, read once caught up."""
     root = scratch_dir(spark, "scores-stream")
     query = scores_stream.start_scores_stream(
-        spark, os.path.join(data_dir, "{export_rows.parquet}"), tables.read_exports(spark, data_dir),
+        spark, os.path.join(data_dir, "{exports.parquet}"), os.path.join(data_dir, "{export_rows.parquet}"),
         os.path.join(root, "store"), os.path.join(root, "checkpoint"))
     query.awaitTermination()
     return scores_stream.stream_result(spark, os.path.join(root, "store"))

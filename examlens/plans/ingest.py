@@ -2,8 +2,8 @@
 
 Every load validates headers first.  Invalid exports load nothing and are
 written to a ``quarantine`` table with the problems found; valid ones are
-normalised and written keyed by export (or by exam for ``refresh_exams``),
-replacing only their own partitions.
+normalised and written keyed by export (by exam for ``refresh_exams``, by file
+for uploads), replacing only what the store held for the same keys.
 """
 
 from __future__ import annotations
@@ -41,9 +41,10 @@ def stored_tables(t: ExamTables) -> dict[str, DataFrame]:
     return tables_
 
 
-def load_counts(spark: SparkSession, root: str, key: str = "export_id") -> DataFrame:
+def load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per export in the stored tables, read back from storage."""
-    loaded = store.load_tables(spark, root, key=key)
+    key = "export_id"
+    loaded = store.load_tables(spark, root)
     answers = loaded["answers"]
     sittings = answers.select(key, "row_no").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("n_sittings"))
     out = loaded["students"].groupBy(key).agg(F.count(F.lit(1)).alias("n_students"))
@@ -59,7 +60,7 @@ def ingest_exports(t: ExamTables, root: str) -> DataFrame:
     """Validate, normalise and store every export of the bundle under ``root``.
 
     Writes ``quarantine`` (export_validation rows of invalid exports) and the
-    four tables partitioned by ``export_id``.  Returns per loaded export the
+    stored tables keyed by ``export_id``.  Returns per loaded export the
     row counts read back from the store.
     """
     layout = t.layout.select("export_id", "valid")
@@ -78,10 +79,9 @@ def ingest_exports(t: ExamTables, root: str) -> DataFrame:
 def refresh_exams(t: ExamTables, root: str) -> DataFrame:
     """Keep one current version of every exam in the store under ``root``.
 
-    Tables are partitioned by ``exam_key`` (a digest of the exam's path), so
-    storing the current export of an exam overwrites the partition that held
-    its earlier version: superseded rows disappear and other exams are left
-    untouched.  Safe to rerun and to restart.
+    Tables are keyed by ``exam_key`` (a digest of the exam's path), so storing
+    the current export of an exam replaces its earlier version: superseded rows
+    disappear and other exams are left untouched.  Safe to rerun and to restart.
     """
     versions = history.exam_versions(t)
     current = history.current_tables(t)
@@ -175,13 +175,19 @@ def parse_uploads(uploads: DataFrame, root: str) -> DataFrame:
     return exams.export_cells(t).withColumnRenamed("export_id", "upload_id")
 
 
+def tables_by_fingerprint(t: ExamTables, registry: DataFrame) -> dict[str, DataFrame]:
+    """The normalised tables of parsed uploads, keyed by their file's fingerprint."""
+    prints = registry.select(F.col("upload_id").alias("export_id"), "fingerprint")
+    return {name: df.join(prints, "export_id").withColumnRenamed("export_id", "upload_id")
+            for name, df in normalised_tables(t).items()}
+
+
 def ingest_uploads(uploads: DataFrame, root: str) -> DataFrame:
-    """Load posted export files: one exam per distinct file, stored keyed by its upload id."""
+    """Load posted export files: one exam per distinct file, stored keyed by its fingerprint."""
     registry, t, texts = upload_bundle(uploads, materialise=True)
     status = upload_status(registry, t, texts)
     quarantine_uploads(uploads, t, texts, root)
-    keyed = {name: df.withColumnRenamed("export_id", "upload_id") for name, df in normalised_tables(t).items()}
-    store.save_tables(keyed, root, status.filter("valid").select("upload_id"), key="upload_id")
+    store.save_tables(tables_by_fingerprint(t, registry), root, registry.select("fingerprint"), key="fingerprint")
     return status
 
 

@@ -1,22 +1,34 @@
 """The stored normalised tables.
 
-Students, test forms, questions and answers are written as Parquet, one folder per table,
-partitioned by a key column with dynamic partition overwrite.  Every load has a version, which
-its rows carry; ``versions`` says which one holds for a key.  It is written last, and readers
-keep the rows of that version only, so a table that is now empty for an export keeps none of the
-export's earlier rows.  A rerun or a restart after a failure never duplicates rows.
+Every table of a store is spread over hash buckets of its key (an export, an exam or a file). A
+load writes new files of its own, ``<table>/load=<id>/bucket=<n>``, and then a manifest that
+lists, for all tables together, which load's files are current in which bucket. The manifest is
+the only thing that readers start from, so
+
+* all tables switch to the new version at once, and a load that stops halfway changes nothing;
+* a load only rewrites files that hold a key it replaces, or buckets that have gathered
+  ``MERGE_AT`` loads; loads of new keys just add files;
+* no current file holds a row of a replaced key.
+
+Files that are no longer current stay for readers that started earlier; ``current_loads`` names
+those to keep. One load runs at a time per store: of two that start from the same manifest, the
+second to finish fails.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TABLES = ("students", "test_forms", "questions", "answers")
 
+BUCKETS = 64
+MERGE_AT = 8
 
 # Columns that spread one export's rows over several write tasks, per table.
 SPREAD = {"students": ["student_id"], "test_forms": ["form"], "questions": ["question_id"],
@@ -35,18 +47,104 @@ def write_partitions(df: DataFrame, path: str, key: str, spread: list[str] | Non
      .partitionBy(key).parquet(path))
 
 
-def save_tables(tables: dict[str, DataFrame], root: str, keys: DataFrame, key: str = "export_id") -> None:
-    """Replace what the store holds for ``keys``, one row per key of this load, by ``tables``."""
-    version = F.lit(uuid.uuid4().hex)
-    for name, df in tables.items():
-        write_partitions(df.withColumn("version", version), os.path.join(root, name), key, SPREAD.get(name))
-    write_partitions(keys.distinct().withColumn("version", version), os.path.join(root, "versions"), key)
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def load_table(spark: SparkSession, root: str, name: str, key: str = "export_id") -> DataFrame:
-    current = spark.read.parquet(os.path.join(root, "versions"))
-    return spark.read.parquet(os.path.join(root, name)).join(current, [key, "version"], "left_semi").drop("version")
+def _manifests(spark: SparkSession, root: str) -> dict[str, bool]:
+    """Names of the manifests ever started, in order, and whether each was completed."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "manifests"))
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    paths = sorted((entry.getPath() for entry in files.listStatus(folder)), key=lambda path: path.getName())
+    return {path.getName(): files.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) for path in paths}
 
 
-def load_tables(spark: SparkSession, root: str, names=TABLES, key: str = "export_id") -> dict[str, DataFrame]:
-    return {name: load_table(spark, root, name, key) for name in names}
+def _manifest(spark: SparkSession, root: str) -> dict | None:
+    """The newest complete manifest: number of buckets, tables' schemas and [load, bucket] parts."""
+    complete = [name for name, done in _manifests(spark, root).items() if done]
+    if not complete:
+        return None
+    return json.loads(spark.read.text(os.path.join(root, "manifests", complete[-1]), wholetext=True).head()[0])
+
+
+def _read(spark: SparkSession, root: str, name: str, manifest: dict, parts: list) -> DataFrame:
+    """A table's rows in the given parts, with their load and bucket."""
+    schema = StructType.fromJson(manifest["schemas"][name]).add("load", "string").add("bucket", "integer")
+    if not parts:
+        return spark.createDataFrame([], schema)
+    folder = os.path.join(root, name)
+    loads = [os.path.join(folder, f"load={load}") for load in sorted({load for load, _ in parts})]
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(*loads)
+    return rows.where(F.concat_ws("/", "load", "bucket").isin([f"{load}/{bucket}" for load, bucket in parts]))
+
+
+def _outdated(spark: SparkSession, root: str, manifest: dict, keys: DataFrame, key: str) -> list:
+    """Parts to rewrite: those that hold one of ``keys``, and all of a touched bucket with many parts."""
+    found = _read(spark, root, "keys", manifest, manifest["parts"]).join(keys.select(key), key, "left_semi")
+    held = {(part.load, part.bucket) for part in found.select("load", "bucket").distinct().collect()}
+    touched = {row.bucket for row in keys.select("bucket").distinct().collect()}
+    sizes = {bucket: sum(1 for _, other in manifest["parts"] if other == bucket) for bucket in touched}
+    return [[load, bucket] for load, bucket in manifest["parts"]
+            if (load, bucket) in held or sizes.get(bucket, 0) >= MERGE_AT]
+
+
+def save_tables(tables: dict[str, DataFrame], root: str, keys: DataFrame, key: str = "export_id",
+                buckets: int = BUCKETS) -> None:
+    """Replace what the store holds for ``keys``, one row per key of this load, by ``tables``.
+
+    All rows of ``tables`` belong to one of ``keys``; rows and keys that are null are not stored.
+    A key without rows loses those it had. ``buckets`` holds for a new store, an existing one
+    keeps its number: choose it so that rewriting one bucket is cheap. Every load brings the
+    same tables.
+    """
+    spark = keys.sparkSession
+    started = _manifests(spark, root)
+    manifest = _manifest(spark, root) or {"buckets": buckets, "schemas": {}, "parts": []}
+    if manifest["schemas"] and set(manifest["schemas"]) != {*tables, "keys"}:
+        raise ValueError(f"this store holds the tables {sorted(set(manifest['schemas']) - {'keys'})}")
+    bucket = bucket_of(key, manifest["buckets"])
+    keys = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn("bucket", bucket)
+    outdated = _outdated(spark, root, manifest, keys, key) if manifest["parts"] else []
+
+    load = uuid.uuid4().hex
+    schemas = {}
+    for name, df in {**tables, "keys": keys.select(key)}.items():
+        rows = df.where(F.col(key).isNotNull())
+        if outdated:
+            kept = _read(spark, root, name, manifest, outdated).drop("load", "bucket")
+            rows = rows.unionByName(kept.join(keys, key, "left_anti"), allowMissingColumns=True)
+        schemas[name] = json.loads(rows.schema.json())
+        order = ["bucket", key, *SPREAD.get(name, [])]
+        (rows.withColumn("bucket", bucket).repartitionByRange(*order).sortWithinPartitions(*order)
+         .write.partitionBy("bucket").parquet(os.path.join(root, name, f"load={load}")))
+
+    written = spark.read.schema(StructType.fromJson(schemas["keys"]).add("bucket", "integer")).parquet(
+        os.path.join(root, "keys", f"load={load}"))
+    replaced = {tuple(part) for part in outdated}
+    parts = [part for part in manifest["parts"] if tuple(part) not in replaced]
+    parts += [[load, row.bucket] for row in written.select("bucket").distinct().collect()]
+    text = json.dumps({"buckets": manifest["buckets"], "schemas": schemas, "parts": parts})
+    number = int(max(started, default="0")) + 1
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(
+        os.path.join(root, "manifests", f"{number:010d}"))
+
+
+def current_loads(spark: SparkSession, root: str) -> set[str]:
+    """Ids of the loads whose files are still current in some bucket."""
+    manifest = _manifest(spark, root)
+    return {load for load, _ in manifest["parts"]} if manifest else set()
+
+
+def load_tables(spark: SparkSession, root: str, names=TABLES) -> dict[str, DataFrame]:
+    """The named tables, all of the same version."""
+    manifest = _manifest(spark, root)
+    if manifest is None:
+        raise FileNotFoundError(f"no load has been completed in {root}")
+    return {name: _read(spark, root, name, manifest, manifest["parts"]).drop("load", "bucket") for name in names}
+
+
+def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return load_tables(spark, root, (name,))[name]

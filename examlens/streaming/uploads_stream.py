@@ -6,8 +6,8 @@ Uploads are read as a file stream.  Each micro-batch (``foreachBatch``):
    partition ``batch_id=N`` with overwrite, so a replayed batch after a
    restart rewrites the same partition instead of adding rows twice;
 2. parses only fingerprints no earlier batch has parsed, and stores their
-   status and normalised tables keyed by fingerprint (dynamic partition
-   overwrite, again idempotent).
+   normalised tables keyed by fingerprint, or why a file can't be used, and
+   last their status; a replay replaces what its first run stored.
 
 The stream's progress lives in its checkpoint.  The result is read from the
 store at any time: per fingerprint, the smallest upload id and the number
@@ -49,13 +49,12 @@ def _process_batch(root: str):
             done = spark.read.parquet(status_path).filter(F.col("batch_id") < batch_id).select("fingerprint")
             new = new.join(done, "fingerprint", "left_anti")
         registry, t, texts = ingest.upload_bundle(new.drop("fingerprint"))
+        ingest.quarantine_uploads(new, t, texts, root)
+        keyed = {name: df.drop("upload_id") for name, df in ingest.tables_by_fingerprint(t, registry).items()}
+        store.save_tables(keyed, os.path.join(root, "tables"), registry.select("fingerprint"), key="fingerprint")
         status = ingest.upload_status(registry, t, texts).select(*STATUS_COLUMNS) \
             .withColumn("batch_id", F.lit(batch_id))
         store.write_partitions(status, status_path, "batch_id")
-        prints = registry.select(F.col("upload_id").alias("export_id"), "fingerprint")
-        keyed = {name: df.join(prints, "export_id").drop("export_id")
-                 for name, df in ingest.normalised_tables(t).items()}
-        store.save_tables(keyed, os.path.join(root, "tables"), registry.select("fingerprint"), key="fingerprint")
 
     return process
 
@@ -70,11 +69,21 @@ def start_upload_stream(spark: SparkSession, uploads_path: str, root: str, check
     return writer.start()
 
 
+def distinct_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per fingerprint seen so far: smallest upload id and number of uploads."""
+    log = spark.read.parquet(os.path.join(root, "upload_log")).select("upload_id", "fingerprint").distinct()
+    return log.groupBy("fingerprint").agg(F.min("upload_id").alias("upload_id"), F.count(F.lit(1)).alias("n_uploads"))
+
+
+def stream_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The normalised tables loaded so far, with the smallest upload id of each exam's file."""
+    ids = distinct_files(spark, root).drop("n_uploads")
+    return {name: df.join(ids, "fingerprint") for name, df in store.load_tables(spark, os.path.join(root, "tables")).items()}
+
+
 def stream_result(spark: SparkSession, root: str) -> DataFrame:
     """Per fingerprint loaded so far: smallest upload id, number of uploads and the file's status."""
-    log = spark.read.parquet(os.path.join(root, "upload_log")).select("upload_id", "fingerprint").distinct()
-    uploads = log.groupBy("fingerprint").agg(F.min("upload_id").alias("upload_id"),
-                                             F.count(F.lit(1)).alias("n_uploads"))
+    uploads = distinct_files(spark, root)
     status = spark.read.parquet(os.path.join(root, "upload_status")).drop("batch_id")
     return uploads.join(status, "fingerprint").select(
         "fingerprint", "upload_id", "n_uploads", "valid", "problem", "n_sittings", "n_students", "n_questions")
