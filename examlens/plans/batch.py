@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens.model import ExamTables
-from examlens.operators import choices, distributions, exams, grading, history, monitoring, quality, reports, scores
-from examlens.plans import ingest, publish
+from examlens.operators import (choices, distributions, exams, grading, history, item_bank, monitoring, quality, reports,
+                                scores)
+from examlens.plans import ingest, publish, release
 from examlens.session import scratch_dir
 from examlens.sources import tables
 from examlens.sources import uploads as upload_source
@@ -330,6 +331,11 @@ def test_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.test_pass_rates(_tables(spark, data_dir))
 
 
+def calibrate_item_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difficulty of all questions on one scale that allows for how able each exam's students were."""
+    return item_bank.calibrate_item_bank(_tables(spark, data_dir))
+
+
 # -- loads and published files ------------------------------------------------------
 # These write to a fresh folder under the session's shared checkpoint folder
 # and return what they read back from it.
@@ -354,6 +360,11 @@ def review_roster_export(spark: SparkSession, data_dir: str, email_domain: str =
     return publish.review_roster_export(_tables(spark, data_dir), scratch_dir(spark, "roster"), email_domain)
 
 
+def research_release(spark: SparkSession, data_dir: str, secret: str = "release-1") -> DataFrame:
+    """Write all current answers for research, by pseudonym; real releases need a secret of their own."""
+    return release.research_release(_tables(spark, data_dir), secret, scratch_dir(spark, "release"))
+
+
 # -- uploads ------------------------------------------------------------------------
 
 def upload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
