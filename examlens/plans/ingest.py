@@ -17,7 +17,7 @@ from examlens.model import ExamTables
 from examlens.operators import exams, history
 from examlens.operators.exams import with_tables
 from examlens.operators.layout import header_problems
-from examlens.session import checkpoint_dir
+from examlens.session import saved
 from examlens.sources import store, uploads as upload_source
 
 
@@ -36,7 +36,7 @@ def stored_tables(t: ExamTables) -> dict[str, DataFrame]:
     valid exports and the sitting cells by name (without the raw cell array)."""
     tables_ = normalised_tables(t)
     tables_["exports"] = t.valid_exports
-    tables_["sittings"] = t.sittings.drop("cells", "questions")
+    tables_["sittings"] = t.sittings.drop("slice", "cells", "questions")
     tables_["questions"] = t.questions
     return tables_
 
@@ -115,7 +115,7 @@ def upload_bundle(uploads: DataFrame, materialise: bool = False) -> tuple[DataFr
 
     Returns (per-fingerprint registry, bundle of the parsed files keyed by
     the smallest upload id of their bytes, decoded texts).  With
-    ``materialise`` the parsed records are checkpointed, so jobs that read
+    ``materialise`` the parsed records are saved, so jobs that read
     the bundle many times parse each file once.
     """
     prints = upload_source.fingerprints(uploads)
@@ -127,8 +127,7 @@ def upload_bundle(uploads: DataFrame, materialise: bool = False) -> tuple[DataFr
                         F.col("uploaded_at").alias("received_at"))
     records = upload_source.csv_records(texts)
     if materialise:
-        checkpoint_dir(uploads.sparkSession)
-        records = records.checkpoint(eager=True)
+        records = saved(records, "records")
     exports, rows = upload_source.as_landed_tables(records, files)
     typed = reps.select(F.col("upload_id").alias("export_id"), typed_cutoff().alias("cutoff_pct"),
                         F.col("uploaded_at").alias("set_at"), F.lit(None).cast("string").alias("set_by"))

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from builders import header, sitting_row, tables
-from examlens.operators import normalise, scores
+from examlens.operators import normalise, reports, scores
 
 
 def test_sliced_join_matches_unsliced(spark):
@@ -42,3 +42,10 @@ def test_rows_are_shuffled_once(spark):
     lines = physical.splitlines()
     carrying = [i for i, line in enumerate(lines) if "Exchange" in line and any("cells" in x for x in lines[i + 1:i + 2])]
     assert len(carrying) == 1, physical
+
+
+def test_feedback_keeps_no_uncompressed_copies_of_the_rows(spark):
+    head = header(["q1"])
+    t = tables(spark, [(1, "a.csv", head, [(1, sitting_row(head, {"Referentie": "1", "Cijfer": "Pass"}, {"q1": {"Nagekeken": "Ja"}}))])])
+    lines = reports.student_feedback(t.checkpointed())
+    assert "ExistingRDD" not in lines._jdf.queryExecution().executedPlan().toString() and lines.count() == 7 + 3
