@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from examlens.model import ExamTables
 from examlens.operators import scores
 from examlens.sources import store
-from examlens.sources.tables import EXPORT_ROWS_SCHEMA, EXPORTS_SCHEMA
+from examlens.sources.tables import EXPORT_ROWS_SCHEMA, EXPORTS_SCHEMA, batch_limit
 
 HEADER_COLUMNS = [f.name for f in EXPORTS_SCHEMA]
 ROW_COLUMNS = [f.name for f in EXPORT_ROWS_SCHEMA]
@@ -64,13 +64,15 @@ def _process_batch(root: str, buckets: int):
 
 
 def start_scores_stream(spark: SparkSession, exports_path: str, rows_path: str, root: str, checkpoint: str,
-                        files_per_trigger: int = 1, available_now: bool = True, buckets: int = store.BUCKETS):
+                        files_per_trigger: int = 1, available_now: bool = True, buckets: int = store.BUCKETS,
+                        bytes_per_trigger: str | None = None):
     """Start the stream over the header files and row files at the two paths.
 
-    ``buckets`` must stay the same for the life of ``root``.
+    ``buckets`` must stay the same for the life of ``root``.  With ``bytes_per_trigger``, such as '1g', a
+    micro-batch takes as many files of each kind as fit in that size instead of a number of them.
     """
     def arriving(schema: StructType, path: str, is_header: bool) -> DataFrame:
-        files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+        files = spark.readStream.schema(schema).options(**batch_limit(files_per_trigger, bytes_per_trigger)).parquet(path)
         return files.withColumn("is_header", F.lit(is_header))
 
     stream = arriving(EXPORTS_SCHEMA, exports_path, True).unionByName(
