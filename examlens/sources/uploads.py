@@ -68,10 +68,11 @@ def csv_records(texts: DataFrame) -> DataFrame:
     """Split decoded files (file_id, text) into CSV records (file_id, record_no, cells).
 
     Record 0 is the header; quoted cells may hold commas, doubled quotes and
-    line breaks, which are kept as written.
+    line breaks, which are kept as written.  Files are dealt to tasks first, as many small ones
+    may arrive in one block of storage.
     """
     kind = texts.schema["file_id"].dataType.simpleString()
-    return texts.filter(F.col("text").isNotNull()).mapInArrow(
+    return texts.filter(F.col("text").isNotNull()).repartition("file_id").mapInArrow(
         _parse_batches, f"file_id {kind}, record_no long, cells array<string>")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from examlens.plans import ingest
 from examlens.sources import store
-from examlens.sources.tables import UPLOADS_SCHEMA
+from examlens.sources.tables import UPLOADS_SCHEMA, batch_limit
 
 STATUS_COLUMNS = ["fingerprint", "valid", "problem", "n_sittings", "n_students", "n_questions"]
 
@@ -48,7 +48,7 @@ def _process_batch(root: str):
         if _exists(spark, status_path):
             done = spark.read.parquet(status_path).filter(F.col("batch_id") < batch_id).select("fingerprint")
             new = new.join(done, "fingerprint", "left_anti")
-        registry, t, texts = ingest.upload_bundle(new.drop("fingerprint"))
+        registry, t, texts = ingest.upload_bundle(new.drop("fingerprint"), materialise=True)
         ingest.quarantine_uploads(new, t, texts, root)
         keyed = {name: df.drop("upload_id") for name, df in ingest.tables_by_fingerprint(t, registry).items()}
         store.save_tables(keyed, os.path.join(root, "tables"), registry.select("fingerprint"), key="fingerprint")
@@ -60,9 +60,13 @@ def _process_batch(root: str):
 
 
 def start_upload_stream(spark: SparkSession, uploads_path: str, root: str, checkpoint: str,
-                        files_per_trigger: int = 1, available_now: bool = True):
-    """Start the ingestion stream over the upload files at ``uploads_path``."""
-    stream = (spark.readStream.schema(UPLOADS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+                        files_per_trigger: int = 1, available_now: bool = True, bytes_per_trigger: str | None = None):
+    """Start the ingestion stream over the upload files at ``uploads_path``.
+
+    With ``bytes_per_trigger``, such as '1g', a micro-batch takes as many files as fit in that size instead
+    of a number of them.
+    """
+    stream = (spark.readStream.schema(UPLOADS_SCHEMA).options(**batch_limit(files_per_trigger, bytes_per_trigger))
               .parquet(uploads_path))
     writer = stream.writeStream.foreachBatch(_process_batch(root)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

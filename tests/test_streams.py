@@ -7,6 +7,7 @@ import datetime as dt
 
 from builders import header, sitting_row, tables
 from examlens.operators import scores
+from examlens.plans import batch
 from examlens.sources.tables import UPLOADS_SCHEMA
 from examlens.streaming import scores_stream, uploads_stream
 from test_uploads import csv_bytes
@@ -60,3 +61,13 @@ def test_uploads_load_once_and_unusable_ones_are_quarantined(spark, tmp_path):
     assert sorted((r.upload_id, r.question_id) for r in answers) == [(2, "q1"), (2, "q2")]
     quarantined = spark.read.parquet(f"{root}/quarantine").collect()
     assert [(r.upload_id, r.file_name, r.problem) for r in quarantined] == [(3, "broken.csv", "encoding")]
+
+
+def test_catching_up_takes_many_small_files_in_one_batch(spark, tmp_path, monkeypatch):
+    when, made = dt.datetime(2025, 1, 1), []
+    for n in range(3):
+        spark.createDataFrame([(n, f"{n}.csv", when, b"\xff\xfe" + bytes([n]), None, [], None)], UPLOADS_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(str(tmp_path / "uploads.parquet"))
+    monkeypatch.setattr(batch, "scratch_dir", lambda _, name: made.append(tmp_path / name) or str(made[-1]))
+    assert batch.upload_stream_ingest(spark, str(tmp_path)).count() == 3
+    assert len([path for path in (made[0] / "checkpoint" / "commits").iterdir() if path.name.isdigit()]) == 1
