@@ -19,7 +19,7 @@ import regex
 from tokenizers import Tokenizer
 
 from examlens.llm.byte_pairs import byte_symbols
-from examlens.llm.known_words import KnownWords
+from examlens.llm.known_words import ENTRY_BYTES, KnownWords
 from examlens.llm.workers import Vocabulary
 
 # Python splits words at these separators, the tokenizer does not.
@@ -31,10 +31,13 @@ _SYMBOLS = str.maketrans({chr(byte): symbol for symbol, byte in byte_symbols().i
 
 
 class WordEncoder(KnownWords):
-    """Ids of each word as little-endian unsigned 32-bit integers in a byte string."""
+    """Ids of each word as little-endian unsigned 32-bit integers in a byte string.
 
-    def __init__(self, content: bytes, most_bytes: int = 120_000_000):
-        super().__init__(most_bytes)
+    The memory has room for about ``most`` short words, or fewer long ones.
+    """
+
+    def __init__(self, content: bytes, most: int = 600_000):
+        super().__init__(most * ENTRY_BYTES)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(content.decode())
         self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
