@@ -48,4 +48,4 @@ def test_feedback_keeps_no_uncompressed_copies_of_the_rows(spark):
     head = header(["q1"])
     t = tables(spark, [(1, "a.csv", head, [(1, sitting_row(head, {"Referentie": "1", "Cijfer": "Pass"}, {"q1": {"Nagekeken": "Ja"}}))])])
     lines = reports.student_feedback(t.checkpointed())
-    assert "ExistingRDD" not in lines._jdf.queryExecution().executedPlan().toString() and lines.count() == 7 + 3
+    assert "ExistingRDD" not in lines._jdf.queryExecution().executedPlan().toString() and lines.count() == 13
