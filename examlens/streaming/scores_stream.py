@@ -65,10 +65,10 @@ def _process_batch(root: str, buckets: int):
 
 def start_scores_stream(spark: SparkSession, exports_path: str, rows_path: str, root: str, checkpoint: str,
                         files_per_trigger: int = 1, available_now: bool = True, buckets: int = store.BUCKETS,
-                        bytes_per_trigger: str | None = None):
+                        bytes_per_trigger: int | None = None):
     """Start the stream over the header files and row files at the two paths.
 
-    ``buckets`` must stay the same for the life of ``root``.  With ``bytes_per_trigger``, such as '1g', a
+    ``buckets`` must stay the same for the life of ``root``.  With ``bytes_per_trigger``, a
     micro-batch takes as many files of each kind as fit in that size instead of a number of them.
     """
     def arriving(schema: StructType, path: str, is_header: bool) -> DataFrame:

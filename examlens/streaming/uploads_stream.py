@@ -60,10 +60,10 @@ def _process_batch(root: str):
 
 
 def start_upload_stream(spark: SparkSession, uploads_path: str, root: str, checkpoint: str,
-                        files_per_trigger: int = 1, available_now: bool = True, bytes_per_trigger: str | None = None):
+                        files_per_trigger: int = 1, available_now: bool = True, bytes_per_trigger: int | None = None):
     """Start the ingestion stream over the upload files at ``uploads_path``.
 
-    With ``bytes_per_trigger``, such as '1g', a micro-batch takes as many files as fit in that size instead
+    With ``bytes_per_trigger``, a micro-batch takes as many files as fit in that size instead
     of a number of them.
     """
     stream = (spark.readStream.schema(UPLOADS_SCHEMA).options(**batch_limit(files_per_trigger, bytes_per_trigger))
