@@ -5,14 +5,17 @@ question's difficulty (a Rasch model, with a standard normal prior on both). Exa
 questions, or whose students do, thereby become comparable.
 
 Ability depends only on which questions a student answered and how many were fully right. So the
-students are first counted by these two, which leaves at most one row per possible score where all
-answered the same questions. The fit then alternates between abilities and difficulties over
-that small table.
+students of an exam are first counted by these two, which leaves at most one row per possible score where all
+answered the same questions. These rows are packed into blocks: a bit per row and question says which
+were answered. The fit then alternates between abilities and difficulties; each round reads every block once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +23,13 @@ from examlens.functions.parsing import is_graded, parse_points
 from examlens.model import ExamTables
 from examlens.operators import history, normalise
 from examlens.operators.normalise import cell
-from examlens.session import checkpoint_dir
+from examlens.session import checkpoint_dir, saved
 
 ABILITY_ROUNDS = 20
 REMEMBERED = 6
+# A block holds about so many rows of one exam, and is worked on in parts of so many numbers.
+BLOCK_ROWS = 4000
+PART_NUMBERS = 1_000_000
 
 
 def observed_answers(t: ExamTables) -> DataFrame:
@@ -46,33 +52,70 @@ def _damped(step: Column) -> Column:
     return F.signum(step) * F.log1p(F.abs(step))
 
 
-def _chance(ability: Column, difficulty: Column) -> Column:
-    return 1 / (1 + F.exp(difficulty - ability))
-
-
-def _ability() -> Column:
-    """The likeliest ability given ``n_right`` full scores on ``questions`` of known difficulty."""
-    def improved(ability: Column, _: Column) -> Column:
-        def add(sums: Column, q: Column) -> Column:
-            p = _chance(ability, q["difficulty"])
-            return F.struct((sums["expected"] + p).alias("expected"), (sums["slope"] + p * (1 - p)).alias("slope"))
-
-        start = F.struct(F.lit(0.0).alias("expected"), F.lit(1.0).alias("slope"))
-        return F.aggregate("questions", start, add, lambda sums: ability + _damped(
-            (F.col("n_right") - sums["expected"] - ability) / sums["slope"]))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ABILITY_ROUNDS)), F.lit(0.0), improved)
-
-
-def _difficulty_steps(bank: DataFrame, patterns: DataFrame, scores: DataFrame) -> DataFrame:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks with their distinct questions and, per row, a bit for each of these."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            rows = batch.column("rows")[i].values
+            ids = rows.field("ids")
+            found = ids.flatten().dictionary_encode()
+            answered = np.zeros((len(ids), len(found.dictionary)), bool)
+            answered[np.repeat(np.arange(len(ids)), ids.value_lengths()), found.indices] = True
+            yield pa.RecordBatch.from_pydict({
+                "block": batch.column("block").slice(i, 1), "questions": [found.dictionary.to_pylist()],
+                "answered": [np.packbits(answered, axis=1).tobytes()],
+                "n_right": [rows.field("n_right").to_pylist()], "n_persons": [rows.field("n_persons").to_pylist()]})
+
+
+def answer_blocks(persons: DataFrame) -> DataFrame:
+    """Persons counted by exam, answered questions and full scores, in blocks of bounded size."""
+    n_right = F.size(F.filter("answers", lambda a: a["full"])).cast("long")
+    counted = saved(persons.groupBy("export_id", F.col("answers.question_id").alias("ids"), n_right.alias("n_right"))
+                    .agg(F.count("*").alias("n_persons")), "answer-counts")
+    n_blocks = counted.groupBy("export_id").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
+    part = F.pmod(F.xxhash64("ids", "n_right"), "n_blocks")
+    blocks = counted.join(n_blocks, "export_id").groupBy(F.concat_ws("/", "export_id", part).alias("block")).agg(
+        F.collect_list(F.struct("ids", "n_right", "n_persons")).alias("rows"))
+    return saved(blocks.mapInArrow(_pack, "block string, questions array<string>, answered binary, "
+                                          "n_right array<long>, n_persons array<long>"), "answer-blocks")
+
+
+def _chances(answered: np.ndarray, difficulty: np.ndarray, n_right: np.ndarray) -> np.ndarray:
+    """The chances of full points under the likeliest abilities, given the full scores on questions of known difficulty."""
+    ability = np.zeros(len(n_right))
+    for _ in range(ABILITY_ROUNDS):
+        chance = answered / (1 + np.exp(difficulty - ability[:, None]))
+        step = (n_right - chance.sum(1) - ability) / (1 + (chance * (1 - chance)).sum(1))
+        ability += np.sign(step) * np.log1p(np.abs(step))
+        if np.abs(step).max() < 1e-12:
+            break
+    return answered / (1 + np.exp(difficulty - ability[:, None]))
+
+
+def _expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per question of each block, the full scores to expect and how fast they change with its difficulty."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            known = dict(zip(row["ids"], row["difficulties"]))
+            difficulty = np.array([known[q] for q in row["questions"]])
+            n_right, n_persons = np.array(row["n_right"]), np.array(row["n_persons"])
+            bits = np.frombuffer(row["answered"], np.uint8).reshape(len(n_right), -1)
+            sums, size = np.zeros((2, len(difficulty))), max(1, PART_NUMBERS // len(difficulty))
+            for at in range(0, len(n_right), size):
+                part = slice(at, at + size)
+                answered = np.unpackbits(bits[part], axis=1, count=len(difficulty))
+                chance = _chances(answered, difficulty, n_right[part])
+                sums += n_persons[part] @ chance, n_persons[part] @ (chance * (1 - chance))
+            yield pa.RecordBatch.from_pydict({"question_id": row["questions"], "expected": sums[0], "slope": sums[1]})
+
+
+def _difficulty_steps(bank: DataFrame, blocks: DataFrame) -> DataFrame:
     """``bank`` with each question's Newton step and its weight, given the abilities that its difficulties imply."""
-    known = (patterns.join(bank.select("question_id", "difficulty"), "question_id").groupBy("pattern")
-             .agg(F.collect_list(F.struct("question_id", "difficulty")).alias("questions")))
-    chances = F.transform("questions", lambda q: F.struct(
-        q["question_id"].alias("question_id"), _chance(F.col("ability"), q["difficulty"]).alias("p")))
-    sums = (scores.join(known, "pattern").withColumn("ability", _ability()).select("n_persons", F.inline(chances))
-            .groupBy("question_id").agg(F.sum(F.expr("n_persons * p")).alias("expected"),
-                                        (1 + F.sum(F.expr("n_persons * p * (1 - p)"))).alias("weight")))
+    known = (blocks.select("block", F.explode("questions").alias("question_id")).join(bank.select("question_id", "difficulty"), "question_id")
+             .groupBy("block").agg(F.collect_list(F.struct("question_id", "difficulty")).alias("known"))
+             .select("block", F.col("known.question_id").alias("ids"), F.col("known.difficulty").alias("difficulties")))
+    sums = (blocks.join(known, "block").mapInArrow(_expected, "question_id string, expected double, slope double")
+            .groupBy("question_id").agg(F.sum("expected").alias("expected"), (1 + F.sum("slope")).alias("weight")))
     step = _damped((F.col("expected") - F.col("n_full") - F.col("difficulty")) / F.col("weight"))
     return bank.join(sums, "question_id").withColumn("step", step).drop("expected")
 
@@ -97,13 +140,8 @@ def calibrate_item_bank(t: ExamTables, tolerance: float = 1e-6, most_rounds: int
     ``REMEMBERED`` ones (Anderson acceleration); only their inner products reach the driver.
     """
     checkpoint_dir(t.exports.sparkSession)
-    persons = observed_answers(history.current_tables(t)).checkpoint()
-    ids = F.array_sort(F.col("answers.question_id"))
-    n_right = F.size(F.filter("answers", lambda a: a["full"]))
-    groups = persons.groupBy(ids.alias("ids"), n_right.alias("n_right")).agg(F.count("*").alias("n_persons")).withColumn(
-        "pattern", F.sha2(F.to_json("ids"), 256)).checkpoint()
-    patterns = groups.groupBy("pattern").agg(F.first("ids").alias("ids")).select("pattern", F.explode("ids").alias("question_id"))
-    patterns, scores = patterns.checkpoint(), groups.drop("ids")
+    persons = saved(observed_answers(history.current_tables(t)), "observed-answers")
+    blocks = answer_blocks(persons)
 
     per_exam = persons.select("export_id", F.inline("answers")).groupBy("question_id", "export_id").agg(
         F.count("*").alias("n_answers"), F.count_if("full").alias("n_full"))
@@ -116,7 +154,7 @@ def calibrate_item_bank(t: ExamTables, tolerance: float = 1e-6, most_rounds: int
     best, kept = None, 0
     for _ in range(most_rounds):
         newest = F.struct("step", (F.col("difficulty") + F.col("step")).alias("reached"))
-        bank = _difficulty_steps(bank, patterns, scores).withColumn(
+        bank = _difficulty_steps(bank, blocks).withColumn(
             "memory", F.slice(F.concat(F.array(newest), "memory"), 1, REMEMBERED)).checkpoint()
         kept = min(kept + 1, REMEMBERED)
         pairs = [(i, j) for i in range(kept) for j in range(i + 1)]

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from builders import header, sitting_row, tables
@@ -57,6 +58,18 @@ def test_calibration_equals_a_direct_solution(spark):
     assert (got["c"].n_exams, got["c"].n_answers) == (2, 40 + 34) and got["never"].n_full == 0
 
 
+def test_packed_answers_give_each_row_its_own_questions():
+    rows = [{"ids": ["a", "b", "c"], "n_right": 2, "n_persons": 3}, {"ids": ["c"], "n_right": 0, "n_persons": 1}]
+    kind = pa.list_(pa.struct({"ids": pa.list_(pa.string()), "n_right": pa.int64(), "n_persons": pa.int64()}))
+    batch = pa.RecordBatch.from_arrays([pa.array(["1/0"]), pa.array([rows], kind)], ["block", "rows"])
+    [block] = item_bank._pack([batch])
+    assert np.unpackbits(np.frombuffer(block["answered"][0].as_py(), np.uint8)).reshape(2, 8)[:, :3].tolist() == [[1, 1, 1], [0, 0, 1]]
+    difficulties = pa.RecordBatch.from_pydict({**block.to_pydict(), "ids": [["c", "b", "a"]], "difficulties": [[0.0, 0.0, 0.0]]})
+    [sums] = item_bank._expected([difficulties])
+    a, b, c = sums["expected"].to_pylist()
+    assert a == pytest.approx(b) and 3 * 0.5 < a < 3 * 2 / 3 and a < c < a + 0.5
+
+
 def test_calibration_without_exams(spark):
     assert item_bank.calibrate_item_bank(tables(spark, [])).collect() == []
 
