@@ -17,13 +17,17 @@ from examlens.operators.layout import header_problems
 from examlens.operators.normalise import join_per_export, short_rows
 
 
+ANSWER_COLUMNS = ["row_no", "question_id", "student_id", "points_raw", "points", "response", "display_time",
+                  "presented_order", "graded"]
+
+
 def export_validation(t: ExamTables) -> DataFrame:
     """One row per export and problem: missing or repeated columns and short rows.
 
     An export with a missing required column or a repeated name is invalid and
     is left out of every analysis; short rows are reported but read as blanks.
     """
-    shorts = short_rows(t.rows).select(
+    shorts = short_rows(t.export_rows, t.layout).select(
         "export_id", F.lit("short_rows").alias("problem"), F.col("n_short").cast("string").alias("detail"))
     return header_problems(t.layout).unionByName(shorts)
 
@@ -58,8 +62,7 @@ def exam_questions(t: ExamTables) -> DataFrame:
 
 
 def exam_answers(t: ExamTables) -> DataFrame:
-    return t.answers.select("export_id", "row_no", "question_id", "student_id", "points_raw", "points",
-                            "response", "display_time", "presented_order", "graded")
+    return t.answers.select("export_id", *ANSWER_COLUMNS)
 
 
 def graded_answers(t: ExamTables) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens.model import ExamTables
-from examlens.operators import exams, history
+from examlens.operators import exams, history, normalise
 from examlens.operators.exams import with_tables
 from examlens.operators.layout import header_problems
 from examlens.session import saved
@@ -22,15 +22,27 @@ from examlens.sources import store, uploads as upload_source
 
 
 def normalised_tables(t: ExamTables) -> dict[str, DataFrame]:
-    """The four stored tables of a bundle, in their documented shape."""
+    """The four stored tables of a bundle in their documented shape, but answers still in their sitting rows.
+
+    ``UNPIVOT`` finishes the answers as they are stored.
+    """
     return {
         "students": exams.exam_students(t),
         "test_forms": exams.exam_test_forms(t),
         "questions": exams.exam_questions(t),
-        "answers": exams.exam_answers(t),
+        "answers": normalise.answer_rows(t.sittings),
     }
 
 
+def stored_answers(rows: DataFrame) -> DataFrame:
+    """The answers table from packed sitting rows, with all keys that the rows have."""
+    keys = [name for name in rows.columns if name not in ("row_no", "student_id", "questions", "packed_cells", "odd_cells")]
+    return normalise.answers(normalise.unpacked(rows), keys).select(*keys, *exams.ANSWER_COLUMNS)
+
+
+UNPIVOT = {"answers": stored_answers}
+
+
 def stored_tables(t: ExamTables) -> dict[str, DataFrame]:
     """Everything ``ExamTables.from_store`` reads back: the four tables, the
     valid exports and the sitting cells by name (without the raw cell array)."""
@@ -63,10 +75,11 @@ def ingest_exports(t: ExamTables, root: str) -> DataFrame:
     stored tables keyed by ``export_id``.  Returns per loaded export the
     row counts read back from the store.
     """
+    t = t.with_saved_rows()
     layout = t.layout.select("export_id", "valid")
     problems = exams.export_validation(t).join(layout.filter(~F.col("valid")), "export_id", "left_semi")
     store.write_partitions(problems, os.path.join(root, "quarantine"), "export_id")
-    store.save_tables(stored_tables(t), root, t.valid_exports.select("export_id"))
+    store.save_tables(stored_tables(t), root, t.valid_exports.select("export_id"), finish=UNPIVOT)
     sittings = t.sittings.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_sittings"))
     loaded = t.valid_exports.select("export_id").join(sittings, "export_id", "left")
     counts = load_counts(t.exports.sparkSession, root).drop("n_sittings")
@@ -87,7 +100,7 @@ def refresh_exams(t: ExamTables, root: str) -> DataFrame:
     current = history.current_tables(t)
     keys = versions.select("export_id", F.sha2("path", 256).alias("exam_key"))
     keyed = {name: df.join(keys, "export_id") for name, df in normalised_tables(current).items()}
-    store.save_tables(keyed, root, versions.select(F.sha2("path", 256).alias("exam_key")), key="exam_key")
+    store.save_tables(keyed, root, versions.select(F.sha2("path", 256).alias("exam_key")), key="exam_key", finish=UNPIVOT)
     return versions
 
 
@@ -186,7 +199,8 @@ def ingest_uploads(uploads: DataFrame, root: str) -> DataFrame:
     registry, t, texts = upload_bundle(uploads, materialise=True)
     status = upload_status(registry, t, texts)
     quarantine_uploads(uploads, t, texts, root)
-    store.save_tables(tables_by_fingerprint(t, registry), root, registry.select("fingerprint"), key="fingerprint")
+    store.save_tables(tables_by_fingerprint(t, registry), root, registry.select("fingerprint"), key="fingerprint",
+                      finish=UNPIVOT)
     return status
 
 

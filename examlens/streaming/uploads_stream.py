@@ -49,9 +49,11 @@ def _process_batch(root: str):
             done = spark.read.parquet(status_path).filter(F.col("batch_id") < batch_id).select("fingerprint")
             new = new.join(done, "fingerprint", "left_anti")
         registry, t, texts = ingest.upload_bundle(new.drop("fingerprint"), materialise=True)
+        t = t.with_saved_rows()
         ingest.quarantine_uploads(new, t, texts, root)
         keyed = {name: df.drop("upload_id") for name, df in ingest.tables_by_fingerprint(t, registry).items()}
-        store.save_tables(keyed, os.path.join(root, "tables"), registry.select("fingerprint"), key="fingerprint")
+        store.save_tables(keyed, os.path.join(root, "tables"), registry.select("fingerprint"), key="fingerprint",
+                          finish=ingest.UNPIVOT)
         status = ingest.upload_status(registry, t, texts).select(*STATUS_COLUMNS) \
             .withColumn("batch_id", F.lit(batch_id))
         store.write_partitions(status, status_path, "batch_id")
