@@ -97,7 +97,7 @@ def refresh_exams(t: ExamTables, root: str) -> DataFrame:
     disappear and other exams are left untouched.  Safe to rerun and to restart.
     """
     versions = history.exam_versions(t)
-    current = history.current_tables(t)
+    current = history.current_tables(t).with_saved_rows()
     keys = versions.select("export_id", F.sha2("path", 256).alias("exam_key"))
     keyed = {name: df.join(keys, "export_id") for name, df in normalised_tables(current).items()}
     store.save_tables(keyed, root, versions.select(F.sha2("path", 256).alias("exam_key")), key="exam_key", finish=UNPIVOT)
