@@ -11,8 +11,10 @@ from examlens.session import checkpoint_dir
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) for every node of the links (a, b).
 
-    In each round every node joins the neighbour, or stays itself, whose hash is smallest, and the
-    links between the joined nodes go on to the next round.  As the hashes change by round, the
+    In each round every node joins the neighbour, or stays itself, that comes first in the round's order,
+    and the links between the joined nodes go on to the next round.  The order is that of the nodes
+    in every other round, which joins all nodes that are linked to the smallest of their group at once,
+    whatever their number.  Else it is that of hashes which change by round, so the
     graph shrinks by a constant factor even where it is one long chain.  A round is a few joins
     and aggregates; its result is checkpointed, so a lost executor costs no earlier round.
     """
@@ -22,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while joined is None or not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nodes = both.unionByName(both.select("a", F.col("a").alias("b")))
-        step = nodes.groupBy("a").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "b"), "b"))["b"].alias("to")).checkpoint()
+        first = F.min(F.struct(F.xxhash64(F.lit(turn), "b"), "b"))["b"] if turn % 2 else F.min("b")
+        step = nodes.groupBy("a").agg(first.alias("to")).checkpoint()
         if joined is None:
             joined = step.select(F.col("a").alias("node"), F.col("to").alias("component"))
         else:

@@ -21,7 +21,7 @@ from examlens.llm import bloom
 from examlens.llm.components import connected_components
 from examlens.llm.prob_min_hash import Shingler, mixed, signatures
 from examlens.llm.workers import ship_package
-from examlens.session import scratch_dir
+from examlens.session import saved
 
 BANDS, ROWS = 20, 5  # a pair with similarity 0.8 shares a band with a probability of 0.9996
 BLOCK_SHINGLES = 100_000
@@ -102,38 +102,25 @@ def _compared(pairs: DataFrame, words: int, least: float) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
-    """The group of every document: doc_id, group_id (the smallest doc_id in it) and group_size.
-
-    Two documents are linked if the Jaccard similarity of their sets of ``words``-word shingles is
-    at least ``least``; groups are what links connect.  Words are separated by white space and
-    compared in lower case.  Null texts and texts without words are alone in their groups.  Rows
-    that repeat a doc_id get its group each; other columns are ignored; an empty table gives no rows.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
+def _grouped(docs: DataFrame, words: int, least: float) -> DataFrame:
+    """doc_id and group_id of every document."""
+    ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = scratch_dir(spark, name)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    signed = stored(_signed(docs, words), "signatures")
+    signed = saved(_signed(docs, words), "signatures")
     same = signed.where("size > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first_id"))
     firsts = signed.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     banded = firsts.select("doc_id", "size", F.posexplode("bands").alias("band", "value")).select(
         "doc_id", "size", F.xxhash64("band", "value").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader")).where("n > 1")
-    members = stored(banded.join(buckets, "bucket"), "bucket-members")
+    members = saved(banded.join(buckets, "bucket"), "bucket-members")
 
     led = members.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.first("size").alias("size"))
     parts = led.groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("parts"))
-    homes = stored(led.join(parts, "leader").select(
+    homes = saved(led.join(parts, "leader").select(
         "doc_id", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "homes")
     # Most documents share no bucket; the filter keeps their texts out of the shuffle.
     shared = bloom.possible(docs, "doc_id", bloom.build(homes, "doc_id"))
-    blocks = stored(shared.join(homes, "doc_id").dropDuplicates(["doc_id"]).groupBy("block").agg(
+    blocks = saved(shared.join(homes, "doc_id").dropDuplicates(["doc_id"]).groupBy("block").agg(
         F.collect_list(F.struct("doc_id", "text")).alias("docs")), "blocks")
 
     spans = members.join(homes, "doc_id").select("bucket", "block").distinct()
@@ -145,8 +132,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, least: float = 0.8) -> Data
     groups = connected_components(_compared(filled.select("block_a", "block_b", "docs_a", "docs_b"), words, least))
 
     ids = signed.join(same, ["key_a", "key_b"], "left").select("doc_id", F.when(F.col("size") > 0, F.col("first_id")).alias("first_id"))
-    grouped = ids.join(groups, F.col("first_id") == F.col("node"), "left").select(
+    return ids.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "first_id", "doc_id").alias("group_id"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
+    """The group of every document: doc_id, group_id (the smallest doc_id in it) and group_size.
+
+    Two documents are linked if the Jaccard similarity of their sets of ``words``-word shingles is
+    at least ``least``; groups are what links connect.  Words are separated by white space and
+    compared in lower case.  Null texts and texts without words are alone in their groups.  Rows
+    that repeat a doc_id get its group each; other columns are ignored; an empty table gives no rows.
+    """
+    grouped = _grouped(docs, words, least)
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return grouped.join(sizes, "group_id").select("doc_id", "group_id", "group_size")
 
@@ -154,7 +152,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, least: float = 0.8) -> Data
 def one_of_each_group(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
     """The documents with the smallest doc_id of their group, with all their columns.
 
-    Documents without an id stay, as groups are named by ids.
+    Documents without an id stay, as groups are named by ids.  The ids of the others are saved first:
+    Spark then knows how few they are, and need not shuffle all texts to leave theirs out.
     """
-    others = near_duplicates(docs, words, least).where("doc_id <> group_id").select(F.col("doc_id").alias("_other_id")).distinct()
+    others = _grouped(docs, words, least).where("doc_id <> group_id").select(F.col("doc_id").alias("_other_id")).distinct()
+    others = saved(others, "other-ids")
     return docs.join(others, docs["doc_id"] == F.col("_other_id"), "left_anti")

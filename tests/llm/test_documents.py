@@ -44,6 +44,21 @@ def test_components(spark):
     assert found == {i: g for i, g in group.items() if any(i in pair and pair[0] != pair[1] for pair in links)}
 
 
+def test_large_groups_take_few_jobs(spark):
+    def jobs(name, links):
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            groups = connected_components(spark.createDataFrame(links, "a long, b long"))
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)), groups
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    one_link, _ = jobs("one link", [(0, 1)])
+    all_linked_to_one, groups = jobs("a star", [(0, i) for i in range(1, 500)])
+    assert 0 < all_linked_to_one < 2 * one_link
+    assert groups.where("component = 0").count() == 500
+
+
 def test_signatures_estimate_probability_jaccard():
     random.seed(2)
     words = [f"w{i}" for i in range(300)]
