@@ -162,6 +162,14 @@ def test_feedback_text(exam):
     assert lines == FEEDBACK_102.split("\n")
 
 
+def test_feedback_text_is_neither_stored_nor_joined_to_its_line_numbers(exam):
+    plan = reports.exam_report(exam)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    made = max(i for i, line in enumerate(plan) if "Gegeven antwoord" in line)
+    above = [line for i, line in enumerate(plan[:made]) if depth[i] < min(depth[i + 1:made + 1])]
+    assert above and not any("Join" in line for line in above)
+
+
 def test_report_text_around_feedback(exam):
     rows = reports.exam_report(exam).orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == list(range(1, len(rows) + 1))
